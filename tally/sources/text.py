@@ -103,9 +103,9 @@ def parse_clustered_line(line: Column, centroid_order: str = "ascending") -> Col
     ``centroid_order`` says.
     """
     head = F.substring_index(line, "\t", 1)
-    tail = F.substring(line, F.length(head) + 2, 1 << 30)
-    model_part = F.substring_index(head, ";", F.size(F.split(head, ";", -1)) - 1)
+    tail = line.substr(F.length(head) + 2, F.lit(1 << 30))
     label = F.substring_index(head, ";", -1)
+    model_part = head.substr(F.lit(1), F.length(head) - F.length(label))
     chunks = F.filter(F.split(model_part, ";", -1), lambda c: c != "")
     m = F.size(chunks)
 
