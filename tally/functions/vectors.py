@@ -1,9 +1,13 @@
 """Integer vector arithmetic for the k-means operators.
 
 Vectors are fixed-width arrays; a blank element is a null or a position past
-the end of the array and is skipped. All arithmetic is ``bigint`` and every
-loop over positions or centroids is unrolled at plan time, so the expressions
-compile into whole-stage generated code instead of interpreted lambdas.
+the end of the array and is skipped. All arithmetic is ``bigint``. Loops over
+positions are unrolled at plan time into Spark SQL text, parsed once with
+``expr``: the expression compiles into whole-stage generated code, and the
+plan is built with one call instead of hundreds of small column objects.
+
+A centroid is either literal values or the SQL text of an array expression
+(a column name, or an element of a model column).
 """
 
 from __future__ import annotations
@@ -13,31 +17,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Centroid = Column | Sequence[int]
+CentroidRef = str | Sequence[int]
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def element(vec: Column | Sequence[int], i: int) -> Column:
-    """Element ``i`` of a vector column (null past the end) or of a literal vector."""
-    if isinstance(vec, Column):
-        return F.get(vec, i).cast("bigint")
-    return F.lit(int(vec[i]) if i < len(vec) else None).cast("bigint")
+def _element(vec: CentroidRef, i: int) -> str:
+    if isinstance(vec, str):
+        return f"get({vec}, {i})"
+    return f"{int(vec[i])}L" if i < len(vec) else "CAST(NULL AS BIGINT)"
 
 
-def squared_distance(features: Column, centroid: Centroid, width: int) -> Column:
-    """Sum of squared differences over the non-blank positions ``0..width-1``."""
+def distance_sql(features: str, centroid: CentroidRef, width: int) -> str:
+    """SQL for the sum of squared differences over non-blank positions ``0..width-1``."""
     terms = []
     for i in range(width):
-        d = element(features, i) - element(centroid, i)
-        terms.append(F.coalesce(d * d, F.lit(0).cast("bigint")))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+        d = f"(CAST(get({features}, {i}) AS BIGINT) - {_element(centroid, i)})"
+        terms.append(f"coalesce({d} * {d}, 0L)")
+    return "(" + " + ".join(terms) + ")"
 
 
-def matches_on_nonblank(features: Column, centroid: Centroid, width: int) -> Column:
-    """True when every non-blank element equals the centroid's (distance zero)."""
-    return squared_distance(features, centroid, width) == 0
+def squared_distance(features: str, centroid: CentroidRef, width: int) -> Column:
+    """Column of the squared distance between a features column and a centroid.
+
+    ``features`` is a column name; ``centroid`` is literal values or the
+    column name (or SQL text) of an array.
+    """
+    c = quote(centroid) if isinstance(centroid, str) and centroid.isidentifier() else centroid
+    return F.expr(distance_sql(quote(features), c, width))
 
 
 def nearest(candidates: Sequence[tuple[Column, Column]], skip_zero: bool = True) -> Column:

@@ -36,8 +36,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.vectors import nearest, squared_distance
-from tally.sources.storage import list_dirs, materialize, reliable_checkpoint
+from tally.functions.vectors import distance_sql, nearest, quote
+from tally.sources.storage import list_dirs, materialize, path_exists
 
 WIDTH = 24
 # Broadcast grouped models only while groups * k stays under this many centroids.
@@ -56,44 +56,47 @@ def model_literal(model: LiteralModel) -> Column:
     )
 
 
-def _candidates_literal(features: Column, model: LiteralModel, width: int) -> list[tuple[Column, Column]]:
-    return [(squared_distance(features, vec, width), F.lit(c).cast("int")) for c, vec in model]
-
-
-def _candidates_column(features: Column, model: Column, k_max: int, width: int) -> list[tuple[Column, Column]]:
-    out = []
-    for j in range(k_max):
-        m = F.get(model, j)
-        out.append((squared_distance(features, m["centroid"], width), m["cluster"]))
-    return out
-
-
-def label(features: Column, model: LiteralModel | Column, width: int = WIDTH, skip_zero: bool = True, k_max: int | None = None) -> Column:
-    """Struct ``(cluster, distance)`` of the assignment rule; all-zero gives ``(0, 0)``."""
-    if isinstance(model, Column):
-        cands = _candidates_column(features, model, k_max or 4, width)
-    else:
-        cands = _candidates_literal(features, model, width)
-    best = nearest(cands, skip_zero)
-    return F.struct(
-        F.coalesce(best["cluster"], F.lit(0)).cast("int").alias("cluster"),
-        F.coalesce(best["distance"], F.lit(0)).cast("bigint").alias("distance"),
-    )
+def _distance_columns(features: str, model: LiteralModel | str, width: int, k_max: int) -> list[tuple[Column, Column]]:
+    """``(distance, cluster)`` per centroid slot of a literal model or a model column."""
+    f = quote(features)
+    if isinstance(model, str):
+        m = quote(model)
+        return [
+            (F.expr(distance_sql(f, f"get({m}, {j}).centroid", width)), F.expr(f"get({m}, {j}).cluster"))
+            for j in range(k_max)
+        ]
+    return [(F.expr(distance_sql(f, vec, width)), F.lit(c).cast("int")) for c, vec in model]
 
 
 def assign(
     df: DataFrame,
-    model: LiteralModel | Column,
+    model: LiteralModel | str,
     features: str = "features",
     width: int = WIDTH,
     skip_zero: bool = True,
     k_max: int | None = None,
+    cluster_col: str = "cluster",
+    distance_col: str = "distance",
 ) -> DataFrame:
-    """Add ``cluster`` and ``distance`` columns: a narrow projection, no shuffle."""
-    lab = label(F.col(features), model, width, skip_zero, k_max)
-    return df.withColumn("_lab", lab).withColumn("cluster", F.col("_lab.cluster")).withColumn(
-        "distance", F.col("_lab.distance")
-    ).drop("_lab")
+    """Add ``cluster`` and ``distance`` columns: a narrow projection, no shuffle.
+
+    ``model`` is a literal model or the name of an
+    ``array<struct<cluster, centroid>>`` column. The rule: the smallest
+    non-zero distance (any distance when ``skip_zero`` is off), ties to the
+    lower cluster id, ``(0, 0)`` when no centroid qualifies. Each distance is
+    computed once in its own projection and the choice is made from those
+    columns, which keeps the expression tree small.
+    """
+    slots = _distance_columns(features, model, width, k_max or 4)
+    n = len(slots)
+    dist = df.select("*", *[d.alias(f"_d{j}") for j, (d, _) in enumerate(slots)], *[c.alias(f"_c{j}") for j, (_, c) in enumerate(slots)])
+    best = nearest([(F.col(f"_d{j}"), F.col(f"_c{j}")) for j in range(n)], skip_zero)
+    chosen = dist.select(*df.columns, best.alias("_best"))
+    return chosen.select(
+        *df.columns,
+        F.coalesce(F.col("_best.cluster"), F.lit(0)).cast("int").alias(cluster_col),
+        F.coalesce(F.col("_best.distance"), F.lit(0)).cast("bigint").alias(distance_col),
+    )
 
 
 def centroid_of(model: Column, cluster: Column, k_max: int) -> Column:
@@ -105,18 +108,25 @@ def centroid_of(model: Column, cluster: Column, k_max: int) -> Column:
     return out
 
 
-def seed_centroid(features: Column, width: int = WIDTH) -> Column:
+def seed_centroid(features: str, width: int = WIDTH) -> Column:
     """A seed row's vector with blank elements as 0."""
-    return F.array(*[F.coalesce(F.get(features, i).cast("bigint"), F.lit(0).cast("bigint")) for i in range(width)])
+    f = quote(features)
+    return F.expr("array(" + ", ".join(f"coalesce(CAST(get({f}, {i}) AS BIGINT), 0L)" for i in range(width)) + ")")
 
 
-def member_stats(labelled: DataFrame, group: Sequence[str], width: int, features: str = "features") -> DataFrame:
+def member_stats(
+    labelled: DataFrame, group: Sequence[str], width: int, features: str = "features", moves: bool = False
+) -> DataFrame:
     """Per (group, cluster): members, element sums ``s0..`` and whether a member sits on the centroid.
 
     ``own`` must hold each row's distance to its labelled (old) centroid.
+    With ``moves``, ``moved`` counts members whose ``_prev`` label differs.
     """
+    f = quote(features)
     aggs = [F.count(F.lit(1)).alias("members"), F.bool_or(F.col("own") == 0).alias("hit")]
-    aggs += [F.coalesce(F.sum(F.get(F.col(features), i).cast("bigint")), F.lit(0).cast("bigint")).alias(f"s{i}") for i in range(width)]
+    if moves:
+        aggs.append(F.count(F.when(F.col("_prev") != F.col("cluster"), 1)).alias("moved"))
+    aggs += [F.expr(f"coalesce(sum(CAST(get({f}, {i}) AS BIGINT)), 0L)").alias(f"s{i}") for i in range(width)]
     return labelled.groupBy(*group, "cluster").agg(*aggs)
 
 
@@ -128,16 +138,21 @@ def updated_model(old: DataFrame, stats: DataFrame, group: Sequence[str], width:
     centroid and has 0 members.
     """
     j = old.join(stats, [*group, "cluster"], "left")
+    extra = [F.coalesce("moved", F.lit(0)).cast("bigint").alias("moved")] if "moved" in stats.columns else []
     values = []
     for i in range(width):
-        c = F.get(F.col("centroid"), i)
-        n = F.col("members")
         if anchor:
-            upd = F.when(F.col("hit"), F.expr(f"s{i} div members")).otherwise(F.expr(f"(s{i} + get(centroid, {i})) div (members + 1)"))
+            upd = f"CASE WHEN hit THEN s{i} div members ELSE (s{i} + get(centroid, {i})) div (members + 1) END"
         else:
-            upd = F.expr(f"s{i} div members")
-        values.append(F.when(n.isNull(), c).otherwise(upd).cast("bigint"))
-    return j.select(*group, "cluster", F.array(*values).alias("centroid"), F.coalesce("members", F.lit(0)).cast("bigint").alias("members"))
+            upd = f"s{i} div members"
+        values.append(f"CAST(CASE WHEN members IS NULL THEN get(centroid, {i}) ELSE {upd} END AS BIGINT)")
+    return j.select(
+        *group,
+        "cluster",
+        F.expr("array(" + ", ".join(values) + ")").alias("centroid"),
+        F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
+        *extra,
+    )
 
 
 def pack(model: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -167,7 +182,7 @@ class KMeansRun:
     def history(self) -> DataFrame:
         """``(round, group..., cluster, centroid, members, moved)`` for rounds 1 and on."""
         spark = self.labelled.sparkSession
-        return spark.read.parquet(self.store).where(F.col("round") >= 1)
+        return spark.read.option("basePath", self.store).parquet(f"{self.store}/round=*").where(F.col("round") >= 1)
 
     def with_model(self) -> DataFrame:
         """The labelled rows with their group's final model attached."""
@@ -224,45 +239,53 @@ def kmeans(
     rows is left out (a single model with fewer rows is an error). With
     ``initial`` (a literal model, or a ``(group..., cluster, centroid)``
     table) every round assigns all rows. If ``store_dir`` already holds saved
-    rounds the run resumes after the last of them.
+    rounds the run resumes after the last of them. ``k_column`` names a
+    column holding each group's own k (at most ``k``), for running several k
+    side by side. ``track_moves`` records, per round and cluster, how many
+    rows joined the cluster since the previous round.
     """
     group = tuple(group)
     spark = rows.sparkSession
     store = ModelStore(spark, store_dir)
-    data = reliable_checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    forced: dict[int, int] | DataFrame | None = None
+    # The prepared rows are written once into the run folder: later rounds and
+    # a resumed run read the same rows and row ids, and a lost executor
+    # rereads its partition from that table instead of recomputing the input.
+    rows_path = f"{store.root}/rows"
+    if path_exists(spark, f"{rows_path}/_SUCCESS"):
+        data = spark.read.parquet(rows_path).persist()
+    else:
+        data = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), rows_path).persist()
+    forced: DataFrame | None = None
 
     if initial is None:
         if order_by is None:
             raise ValueError("seeding needs an order_by")
         keys = [*order_by, F.col("_row")]
+        # Per-group top k: Spark applies the row limit before the shuffle, and
+        # without groups the same window sees only the k rows of a top-k.
+        ranked = data.withColumn("cluster", (F.row_number().over(Window.partitionBy(*group).orderBy(*keys)) - 1).cast("int"))
+        group_k = F.col(k_column) if k_column else F.lit(k)
+        top = (data.orderBy(*keys).limit(k).withColumn("cluster", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int"))
+               if not group else ranked.where((F.col("cluster") < k) & (F.col("cluster") < group_k)))
+        full = (
+            top.groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("_n"), F.first(group_k).alias("_k"))
+            .where(F.col("_n") == F.col("_k"))
+            .drop("_n", "_k")
+        )
+        seeds = materialize(
+            top.join(full, list(group), "left_semi") if group else top,
+            f"{store.root}/seeds",
+        ).select(*group, "_row", "cluster", seed_centroid(features, width).alias("centroid"))
         if not group:
-            seeds = data.orderBy(*keys).limit(k).select("_row", seed_centroid(F.col(features), width).alias("centroid")).collect()
-            if len(seeds) < k:
-                raise ValueError(f"k-means needs at least {k} rows, got {len(seeds)}")
-            start = spark.createDataFrame(
-                [(j, [int(v) for v in s["centroid"]]) for j, s in enumerate(seeds)], "cluster int, centroid array<bigint>"
-            )
-            forced = {int(s["_row"]): j for j, s in enumerate(seeds)}
+            found = seeds.count()
+            if found < k:
+                raise ValueError(f"k-means needs at least {k} rows, got {found}")
         else:
-            # Per-group top k: Spark applies the row limit before the shuffle.
-            ranked = data.withColumn("cluster", (F.row_number().over(Window.partitionBy(*group).orderBy(*keys)) - 1).cast("int"))
-            group_k = F.col(k_column) if k_column else F.lit(k)
-            top = ranked.where((F.col("cluster") < k) & (F.col("cluster") < group_k))
-            full = (
-                top.groupBy(*group)
-                .agg(F.count(F.lit(1)).alias("_n"), F.first(group_k).alias("_k"))
-                .where(F.col("_n") == F.col("_k"))
-                .drop("_n", "_k")
-            )
-            seeds = materialize(
-                top.join(full, list(group), "left_semi").select(*group, "_row", "cluster", seed_centroid(F.col(features), width).alias("centroid")),
-                f"{store.root}/seeds",
-            )
             # Only groups with k seed rows are clustered; the group list is a saved table.
             data = data.join(seeds.select(*group).distinct(), list(group), "left_semi")
-            start = seeds.select(*group, "cluster", "centroid")
-            forced = seeds.select("_row", F.col("cluster").alias("_forced"))
+        start = seeds.select(*group, "cluster", "centroid")
+        forced = seeds.select("_row", F.col("cluster").alias("_forced"))
     elif isinstance(initial, DataFrame):
         start = initial.select(*group, F.col("cluster").cast("int"), F.col("centroid").cast("array<bigint>"))
     else:
@@ -276,74 +299,63 @@ def kmeans(
         done = 0
         model = store.save(0, start.withColumn("members", F.lit(None).cast("bigint")).withColumn("moved", F.lit(None).cast("bigint")))
 
-    k_max = k
     if group:
-        n_groups = model.select(*group).distinct().count()
-        k_max = max(k, model.groupBy(*group).count().agg(F.max("count")).first()[0] or k)
-        small = n_groups * k_max <= BROADCAST_CENTROIDS
+        sizes = model.groupBy(*group).count().agg(F.count(F.lit(1)), F.max("count")).first()
+        k_max = max(k, int(sizes[1] or k))
+        small = int(sizes[0]) * k_max <= BROADCAST_CENTROIDS
     else:
+        k_max = max(k, model.count())
         small = True
 
-    def labelled_at(r: int, prev_model: DataFrame, prev_literal: LiteralModel | None) -> DataFrame:
-        """Rows labelled in round r against the model saved after round r - 1."""
-        if prev_literal is not None:
-            base = assign(data, prev_literal, features, width)
-        else:
-            packed = pack(prev_model, group)
-            joined = data.join(F.broadcast(packed) if small else packed, list(group))
-            base = assign(joined, F.col("model"), features, width, k_max=k_max).drop("model")
-        base = base.withColumn("own", F.col("distance"))
-        if r == 1 and forced is not None and initial is None:
-            if isinstance(forced, dict):
-                f = F.lit(None).cast("int")
-                for rid, j in forced.items():
-                    f = F.when(F.col("_row") == F.lit(rid), F.lit(j)).otherwise(f)
-                base = base.withColumn("_forced", f)
-            else:
-                base = base.join(F.broadcast(forced) if small else forced, "_row", "left")
+    def joined_with(frame: DataFrame, model_df: DataFrame, name: str) -> DataFrame:
+        packed = pack(model_df, group).withColumnRenamed("model", name)
+        if group:
+            return frame.join(F.broadcast(packed) if small else packed, list(group))
+        # The single model is a scalar subquery: computed once per job and held
+        # as one runtime value, so the generated code is the same every round.
+        return frame.withColumn(name, packed.select(name).scalar())
+
+    def labels(frame: DataFrame, r: int, model_df: DataFrame, cluster_col: str, own_col: str) -> DataFrame:
+        """Round r's labels (against the model saved after round r - 1) and own distances."""
+        out = assign(joined_with(frame, model_df, "_model"), "_model", features, width, k_max=k_max,
+                     cluster_col=cluster_col, distance_col=own_col).drop("_model")
+        if r == 1 and forced is not None:
+            out = out.join(F.broadcast(forced) if small else forced, "_row", "left")
             # A seed row is at distance zero from its own seed on its non-blank positions.
-            base = (
-                base.withColumn("cluster", F.coalesce(F.col("_forced"), F.col("cluster")))
-                .withColumn("own", F.when(F.col("_forced").isNotNull(), F.lit(0).cast("bigint")).otherwise(F.col("own")))
+            out = (
+                out.withColumn(cluster_col, F.coalesce(F.col("_forced"), F.col(cluster_col)))
+                .withColumn(own_col, F.when(F.col("_forced").isNotNull(), F.lit(0).cast("bigint")).otherwise(F.col(own_col)))
                 .drop("_forced")
             )
-        return base
+        return out
 
-    literal = _collect_model(model) if not group else None
-    history: list[LiteralModel | None] = [literal]
-    last_labelled_model = model
+    def labelled_at(r: int) -> DataFrame:
+        return labels(data, r, models[r - 1], "cluster", "distance").withColumn("own", F.col("distance"))
+
+    models = {done: model}
+    literal = _collect_model(model) if (stop_when_stable and not group) else None
     r = done
     for r in range(done + 1, rounds + 1):
-        labelled = labelled_at(r, model, literal)
-        stats = member_stats(labelled, group, width, features)
-        if track_moves and not group and r >= 2:
-            prev = labelled_at(r - 1, None, history[-2] if len(history) >= 2 else None) if r - 1 >= 1 else None
-            moved = (
-                labelled.select("_row", "cluster")
-                .join(prev.select("_row", F.col("cluster").alias("_prev")), "_row")
-                .groupBy("cluster")
-                .agg(F.count(F.when(F.col("_prev") != F.col("cluster"), 1)).alias("moved"))
-            )
-        else:
-            moved = None
-        new = updated_model(model.select(*group, "cluster", "centroid"), stats, group, width, anchor)
-        if moved is not None:
-            new = new.join(moved, "cluster", "left").withColumn("moved", F.coalesce("moved", F.lit(0)).cast("bigint"))
-        else:
+        labelled = labelled_at(r)
+        moves = track_moves and r >= 2 and (r - 2) in models
+        if moves:
+            # Previous labels come from the same rows in the same projection: no row moves.
+            labelled = labels(labelled, r - 1, models[r - 2], "_prev", "_prev_d").drop("_prev_d")
+        stats = member_stats(labelled, group, width, features, moves)
+        new = updated_model(models[r - 1].select(*group, "cluster", "centroid"), stats, group, width, anchor)
+        if not moves:
             new = new.withColumn("moved", F.lit(None).cast("bigint"))
-        last_labelled_model = model
-        model = store.save(r, new)
-        if not group:
-            new_literal = _collect_model(model)
-            history.append(new_literal)
+        models[r] = store.save(r, new)
+        if stop_when_stable and not group:
+            new_literal = _collect_model(models[r])
             stable = new_literal == literal
             literal = new_literal
-            if stop_when_stable and r >= 2 and stable:
+            if r >= 2 and stable:
                 break
 
     rounds_run = r
-    final_prev_literal = history[-2] if (not group and len(history) >= 2) else None
-    if not group and final_prev_literal is None:
-        final_prev_literal = _collect_model(last_labelled_model)
-    labelled = labelled_at(rounds_run, last_labelled_model, final_prev_literal).drop("own")
-    return KMeansRun(labelled, model, rounds_run, store.root, literal if not group else None, group)
+    final_labels = labelled_at(rounds_run).drop("own") if rounds_run > done else None
+    if final_labels is None:
+        raise ValueError("no round to run: the store already holds the requested rounds")
+    final = _collect_model(models[rounds_run]) if not group else None
+    return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group)

@@ -109,7 +109,7 @@ def kmeans_seed_model(spark: SparkSession, folder: str, k: int = 4) -> DataFrame
     return top.select(
         (F.row_number().over(Window.orderBy(*seed_order())) - 1).cast("int").alias("cluster"),
         "profile_id",
-        km.seed_centroid(F.col("features")).alias("centroid"),
+        km.seed_centroid("features").alias("centroid"),
     )
 
 
@@ -167,7 +167,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple
     final = run.model.select("k", "cluster", "centroid", "members")
     labelled = run.labelled.select("k", "cluster", "features")
     cost = labelled.join(F.broadcast(final.select("k", "cluster", "centroid")), ["k", "cluster"]).select(
-        "k", squared_distance(F.col("features"), F.col("centroid"), km.WIDTH).alias("d")
+        "k", squared_distance("features", "centroid", km.WIDTH).alias("d")
     )
     costs = cost.groupBy("k").agg(F.sum("d").cast("bigint").alias("cost"))
     empty = final.groupBy("k").agg(F.count(F.when(F.col("members") == 0, 1)).cast("int").alias("empty"))
@@ -268,7 +268,7 @@ def kmeans_standard_profiles(spark: SparkSession, folder: str, k: int = 4, seed:
     from pyspark.ml.functions import array_to_vector
 
     p = _profiles(spark, folder)
-    vec = p.select("profile_id", array_to_vector(km.seed_centroid(F.col("features")).cast("array<double>")).alias("v"))
+    vec = p.select("profile_id", array_to_vector(km.seed_centroid("features").cast("array<double>")).alias("v"))
     model = KMeans(k=k, seed=seed, tol=tol, maxIter=30, featuresCol="v", predictionCol="cluster").fit(vec)
     return model.transform(vec).select("profile_id", F.col("cluster").cast("int"))
 

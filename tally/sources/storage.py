@@ -41,7 +41,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     recompute the plan and a lost executor does not force a rerun of it.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no footer scan.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
