@@ -273,10 +273,12 @@ def kmeans(
             .where(F.col("_n") == F.col("_k"))
             .drop("_n", "_k")
         )
-        seeds = materialize(
-            top.join(full, list(group), "left_semi") if group else top,
-            f"{store.root}/seeds",
-        ).select(*group, "_row", "cluster", seed_centroid(features, width).alias("centroid"))
+        seeds_path = f"{store.root}/seeds"
+        if path_exists(spark, f"{seeds_path}/_SUCCESS"):
+            seeds = spark.read.parquet(seeds_path)
+        else:
+            seeds = materialize(top.join(full, list(group), "left_semi") if group else top, seeds_path)
+        seeds = seeds.select(*group, "_row", "cluster", seed_centroid(features, width).alias("centroid"))
         if not group:
             found = seeds.count()
             if found < k:
