@@ -112,18 +112,22 @@ def _hour_values(cells: Column, width: int) -> list[Column]:
     return [last_digit_run(F.get(cells, i)).try_cast("bigint") for i in range(width)]
 
 
-def daily_stats(df: DataFrame, width: int = HOURS) -> DataFrame:
-    """Per row: valued hours, total, truncated mean and maximum of cells ``0..width-1``."""
+def daily_stats(df: DataFrame, width: int = HOURS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row: valued hours, total, truncated mean and maximum of cells ``0..width-1``.
+
+    ``keep`` names further columns carried through unchanged.
+    """
     vals = _hour_values(F.col("cells"), width)
     hours = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals[1:]), F.when(vals[0].isNotNull(), 1).otherwise(0))
     total = sum((F.coalesce(v, F.lit(0)) for v in vals[1:]), F.coalesce(vals[0], F.lit(0)))
     return df.select(
         *KEY,
+        *keep,
         hours.cast("int").alias("hours"),
         total.cast("bigint").alias("total"),
         F.greatest(*vals).alias("maximum"),
     ).select(
-        *KEY, "hours", "total", F.when(F.col("hours") > 0, F.expr("total div hours")).cast("bigint").alias("mean"), "maximum"
+        *KEY, "hours", "total", F.when(F.col("hours") > 0, F.expr("total div hours")).cast("bigint").alias("mean"), "maximum", *keep
     )
 
 

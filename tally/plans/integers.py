@@ -41,6 +41,11 @@ def _measured(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame,
     return ints.quarantine_and_measure(toks, f"{out}/quarantine"), out
 
 
+# Count and total of the valid tokens (the streamed running total's final value).
+VALID_TOTAL_SQL = f"""
+SELECT count(value)::BIGINT AS valid_tokens, coalesce(sum(value), 0)::BIGINT AS total FROM ({VALUES_SQL})
+"""
+
 INTEGER_TOKEN_VALIDATION_SQL = f"""
 SELECT line_id, pos, token, value IS NOT NULL AS valid, value FROM ({VALUES_SQL})
 """

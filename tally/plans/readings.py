@@ -158,6 +158,12 @@ def clean_reading_cells(spark: SparkSession, folder: str) -> DataFrame:
     return rd.clean(_readings(spark, folder)).select("reading_id", "cells")
 
 
+# One station's measure with cleaned cells (the streamed extract's final table).
+READINGS_STREAM_EXTRACT_SQL = f"""
+SELECT reading_id, day, station, list_transform(cells, lambda c: {_clean('c')}) AS cells FROM hourly_readings
+WHERE {_strip('station')} = '{STATION}' AND {_strip('measure')} = '{MEASURE}'
+"""
+
 READINGS_TO_PROFILES_SQL = f"""
 SELECT reading_id, day, {_profile('cells')} AS features FROM hourly_readings
 WHERE {_strip('station')} = '{STATION}' AND {_strip('measure')} = '{MEASURE}'

@@ -180,6 +180,13 @@ def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.005, error
 
 INCREMENTAL_WORD_COUNT_MERGE_SQL = WORD_COUNT_SQL
 
+# Token counts per whole UTC hour of ingestion (the streamed job's final result).
+HOURLY_WORD_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, ingested_at) AS window_start, word, count(*)::BIGINT AS n
+FROM (SELECT ingested_at, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM speech_lines)
+GROUP BY ALL
+"""
+
 
 def incremental_word_count_merge(
     spark: SparkSession, folder: str, cutoff: str = "2022-01-01 00:00:00"
