@@ -132,3 +132,15 @@ def read_clustered(spark: SparkSession, path: str, centroid_order: str = "ascend
 def report_line(cluster: Column, day: Column, features: Column) -> Column:
     """``cluster,day,`` then each value followed by a comma, then a tab."""
     return F.concat(cluster.cast("string"), F.lit(","), profile_line(day, features), F.lit("\t"))
+
+
+def read_integers(spark: SparkSession, path: str) -> DataFrame:
+    """Integer tokens of text files: ``(line, pos, token, valid, value)``.
+
+    Lines are numbered in file order within each file by Spark's reader;
+    invalid tokens are kept with ``valid`` false so a job can set them aside.
+    """
+    from tally.operators.integers import integer_tokens
+
+    lines = read_lines(spark, path).withColumn("line_id", F.monotonically_increasing_id())
+    return integer_tokens(lines, "line", ("line_id",))
