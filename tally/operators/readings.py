@@ -17,9 +17,18 @@ from tally.functions.cells import cell_value, cell_values, clean_cells, last_dig
 HOURS = 24
 
 
+def field_is(col: Column, value: str) -> Column:
+    """The field, stripped, equals ``value``; null never matches.
+
+    The raw field must then contain ``value``; that implied test is added so
+    the Parquet scan can skip data with a pushed-down string predicate.
+    """
+    return col.contains(value) & (strip(col) == F.lit(value))
+
+
 def matches(station_col: Column, measure_col: Column, station: str, measure: str) -> Column:
     """Stripped station and measure equal the parameters; null never matches."""
-    return (strip(station_col) == F.lit(station)) & (strip(measure_col) == F.lit(measure))
+    return field_is(station_col, station) & field_is(measure_col, measure)
 
 
 def select_series(df: DataFrame, station: str, measure: str) -> DataFrame:
@@ -40,22 +49,25 @@ def to_profiles(df: DataFrame, width: int = HOURS, fill: int = 0, col: str = "ce
 def keyed(df: DataFrame) -> DataFrame:
     """Strip station and measure and drop rows where either is null."""
     return (
-        df.withColumn("station", strip(F.col("station")))
+        df.where(F.col("station").isNotNull() & F.col("measure").isNotNull())
+        .withColumn("station", strip(F.col("station")))
         .withColumn("measure", strip(F.col("measure")))
-        .where(F.col("station").isNotNull() & F.col("measure").isNotNull())
     )
 
 
 KEY = ("day", "station", "measure")
 
 
-def latest_version(df: DataFrame) -> DataFrame:
+def latest_version(df: DataFrame, measure: str | None = None) -> DataFrame:
     """Per (day, station, measure), the delivery with the latest ``received_at``.
 
-    Ties go to the larger ``reading_id``. ``max_by`` is a hash aggregate with
-    partial aggregation, so re-deliveries are reduced on the map side and no
-    sort of a whole key group is needed.
+    Ties go to the larger ``reading_id``. ``max_by`` runs with partial
+    aggregation, so re-deliveries are reduced on the map side before the
+    shuffle. With ``measure``, only that stripped measure is resolved; the
+    filter applies before the aggregation and reaches the scan.
     """
+    if measure is not None:
+        df = df.where(field_is(F.col("measure"), measure))
     k = keyed(df)
     payload = [c for c in k.columns if c not in KEY]
     best = k.groupBy(*KEY).agg(

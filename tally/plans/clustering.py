@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.vectors import squared_distance
 from tally.operators import clustering as km
-from tally.operators.readings import latest_version, matches, to_profiles
+from tally.operators.readings import latest_version, to_profiles
 from tally.operators.reports import report, report_rows
 from tally.sources.storage import fresh_dir, materialize
 from tally.sources.tables import load
@@ -283,7 +283,7 @@ def readings_to_cluster_report(
     """
     out = fresh_dir(spark, "readings_to_cluster_report")
     readings = load(spark, folder, "hourly_readings")
-    latest = latest_version(readings).where(matches(F.col("station"), F.col("measure"), station, measure))
+    latest = latest_version(readings, measure).where(F.col("station") == station)
     profiles = materialize(to_profiles(latest).select("reading_id", "day", "features"), f"{out}/profiles")
     run = km.kmeans(
         profiles, f"{out}/models", order_by=(F.desc("day"), F.asc("reading_id")), rounds=rounds

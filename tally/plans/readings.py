@@ -275,7 +275,7 @@ SELECT station, day, reading_id, {_profile('cells')} AS features FROM ({LATEST_S
 
 def all_station_profiles(spark: SparkSession, folder: str, measure: str = MEASURE) -> DataFrame:
     """Daily 24-value profiles of every station from the resolved readings, saved as a table."""
-    latest = rd.latest_version(_readings(spark, folder)).where(F.col("measure") == measure)
+    latest = rd.latest_version(_readings(spark, folder), measure)
     profiles = rd.to_profiles(latest).select("station", "day", "reading_id", "features")
     return materialize(profiles, fresh_dir(spark, "all_station_profiles"))
 
@@ -291,7 +291,7 @@ SELECT d.station, d.days, list(m.m ORDER BY m.hour) AS profile FROM d JOIN m USI
 
 def station_hourly_mean_profile(spark: SparkSession, folder: str, measure: str = MEASURE) -> DataFrame:
     """Per station, the truncated mean of each hour over all resolved days."""
-    latest = rd.latest_version(_readings(spark, folder)).where(F.col("measure") == measure)
+    latest = rd.latest_version(_readings(spark, folder), measure)
     return rd.hourly_mean_profile(latest)
 
 
