@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import raw_readings as raw
 from tally.operators import readings as rd
-from tally.sources.storage import VersionedTable, fresh_dir, materialize
+from tally.sources.storage import PartitionedTable, fresh_dir, materialize
 from tally.sources.tables import load
 from tally.sources.text import write_lines
 
@@ -197,6 +197,9 @@ SELECT day, st AS station, me AS measure, reading_id, cells, received_at FROM (
 """
 READINGS_LATEST_VERSION_SQL = LATEST_SQL
 LATEST_COLUMNS = ("day", "station", "measure", "reading_id", "cells", "received_at")
+# Curated tables are partitioned by the month of their day.
+MONTH = "substring(day, 1, 7)"
+LATEST_SCHEMA = "day string, station string, measure string, reading_id bigint, cells array<string>, received_at timestamp"
 
 
 def readings_latest_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,16 +214,15 @@ READINGS_INCREMENTAL_MERGE_SQL = LATEST_SQL
 def readings_incremental_merge(spark: SparkSession, folder: str, cutoff: str = "2022-01-01 00:00:00") -> DataFrame:
     """Curated latest-version table built before ``cutoff``, then later rows upserted.
 
-    Each merge commits a new version tagged with its batch; repeating the same
-    merge finds the tag and leaves the table unchanged.
+    The curated table is partitioned by day and a merge rewrites only the
+    days its rows touch. Keeping the latest delivery per key is idempotent,
+    so repeating the merge leaves the table unchanged.
     """
     rows = _readings(spark, folder)
     cut = F.to_timestamp(F.lit(cutoff))
-    table = VersionedTable(spark, fresh_dir(spark, "readings_curated"))
-    table.commit(rd.latest_version(rows.where(F.col("received_at") < cut)).select(*LATEST_COLUMNS), "base")
-    batch = rows.where(F.col("received_at") >= cut)
-    tag = "from-" + cutoff.replace(" ", "T").replace(":", "").replace("-", "")
-    return table.apply(tag, lambda cur: rd.merge_latest(cur, batch).select(*LATEST_COLUMNS))
+    table = PartitionedTable(spark, fresh_dir(spark, "readings_curated"), MONTH, LATEST_SCHEMA)
+    table.upsert(rows.where(F.col("received_at") < cut), lambda cur, b: rd.merge_latest(cur, b).select(*LATEST_COLUMNS))
+    return table.upsert(rows.where(F.col("received_at") >= cut), lambda cur, b: rd.merge_latest(cur, b).select(*LATEST_COLUMNS))
 
 
 READING_CELL_QUALITY_SQL = f"""

@@ -123,3 +123,60 @@ class VersionedTable:
         if self.applied(tag):
             return self.current()
         return self.commit(update(self.current()), tag)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this library created earlier in the same job."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by a derived column, updated partition by partition.
+
+    ``part`` is a SQL expression over the table's columns giving the
+    partition (for instance the month of a day); it is stored as the hidden
+    column ``_part``. ``upsert`` reads only the partitions a batch touches,
+    merges, stages the result and replaces exactly those partitions (dynamic
+    partition overwrite), so the cost of a batch follows its size, not the
+    table's. The merge must be idempotent (for instance, keep the latest
+    version per key): a batch replayed after a failure then leaves the table
+    as it was.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.part = part
+        self.schema = schema
+        self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(f"{self.schema}, _part string").parquet(self.root).select(*self.columns)
+
+    def upsert(self, batch: DataFrame, merge) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        part = F.expr(self.part).cast("string")
+        # The partitions one batch touches: months of a calendar, a bounded set.
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        if not touched:
+            return self.read()
+        current = self.read()
+        if path_exists(self.spark, self.root):
+            current = self.spark.read.schema(f"{self.schema}, _part string").parquet(self.root).where(
+                F.col("_part").isin(touched)
+            ).select(*self.columns)
+        staging = f"{self.root}-staging/{uuid.uuid4().hex}"
+        staged = materialize(merge(current, batch).select(*self.columns).withColumn("_part", part), staging)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_part")
+            .parquet(self.root)
+        )
+        remove_own_folder(self.spark, staging)
+        return self.read()

@@ -17,7 +17,7 @@ from tally.functions.integers import integer_value
 from tally.functions.text import tokens
 from tally.operators import clustering as km
 from tally.operators import readings as rd
-from tally.sources.storage import VersionedTable, fresh_dir
+from tally.sources.storage import PartitionedTable, VersionedTable, fresh_dir
 from tally.streaming.core import UpsertSink, run_available, stream_table
 
 
@@ -115,27 +115,31 @@ def readings_stream_extract(
     return spark.read.parquet(result)
 
 
+# Curated tables are partitioned by the month of their day.
+MONTH = "substring(day, 1, 7)"
 LATEST_SCHEMA = "day string, station string, measure string, reading_id bigint, cells array<string>, received_at timestamp"
 LATEST_COLUMNS = ["day", "station", "measure", "reading_id", "cells", "received_at"]
 
 
+
 def readings_stream_upsert(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Latest-version readings kept current by an upsert per micro-batch.
 
     A delivery replaces its key's row only if it is later (ties: larger
-    reading id), so the result does not depend on arrival order, and a
-    replayed batch is skipped by its tag.
+    reading id), so the result does not depend on arrival order. The table is
+    partitioned by day and each batch rewrites only the days it touches; the
+    merge is idempotent, so a batch replayed after a restart changes nothing.
     """
     result, checkpoint = _folders(spark, "readings_stream_upsert", out)
     rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
+    table = PartitionedTable(spark, result, MONTH, LATEST_SCHEMA)
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return rd.merge_latest(current, batch.select(*LATEST_COLUMNS)).select(*LATEST_COLUMNS)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.select(*LATEST_COLUMNS), lambda cur, b: rd.merge_latest(cur, b).select(*LATEST_COLUMNS))
 
-    sink = UpsertSink(result, merge, lambda s: s.createDataFrame([], LATEST_SCHEMA))
-    q = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
-    return sink.read(spark)
+    return table.read()
 
 
 STATS_SCHEMA = (
@@ -147,13 +151,14 @@ STATS_SCHEMA = (
 def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Per-key statistics of the latest delivery, replaced when a later delivery arrives.
 
-    The state is the statistics table itself: each row carries the version
-    (received time, reading id) it was computed from, and a batch row
-    replaces it only when newer.
+    The state is the statistics table itself, partitioned by day: each row
+    carries the version (received time, reading id) it was computed from,
+    and a batch row replaces it only when newer.
     """
     result, checkpoint = _folders(spark, "streaming_station_daily_stats", out)
     rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
     cols = [*rd.KEY, "hours", "total", "mean", "maximum", "received_at", "reading_id"]
+    table = PartitionedTable(spark, result, MONTH, STATS_SCHEMA)
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         latest = rd.latest_version(batch.select("day", "station", "measure", "reading_id", "cells", "received_at"))
@@ -162,10 +167,12 @@ def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | N
         best = both.groupBy(*rd.KEY).agg(F.max_by(F.struct(*cols), F.struct("received_at", "reading_id")).alias("b"))
         return best.select("b.*")
 
-    sink = UpsertSink(result, merge, lambda s: s.createDataFrame([], STATS_SCHEMA))
-    q = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, merge)
+
+    q = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
-    return sink.read(spark).select("day", "station", "measure", "hours", "total", "mean", "maximum")
+    return table.read().select("day", "station", "measure", "hours", "total", "mean", "maximum")
 
 
 def profile_stream_assign(

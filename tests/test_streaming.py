@@ -67,3 +67,28 @@ def test_upsert_keeps_latest_whatever_the_order(spark):
     spark.createDataFrame(older, schema).coalesce(1).write.mode("append").parquet(table)
     got = jobs.readings_stream_upsert(spark, data, out=out).collect()
     assert [(r["station"], r["reading_id"]) for r in got] == [("A", 2)]
+
+
+def test_repeated_merge_leaves_table_unchanged(spark):
+    from tally.operators import readings as rd
+    from tally.sources.storage import PartitionedTable
+
+    schema = "day string, station string, measure string, reading_id bigint, cells array<string>, received_at timestamp"
+    cols = ["day", "station", "measure", "reading_id", "cells", "received_at"]
+    t = dt.datetime(2022, 3, 1)
+    # Made-up deliveries: a re-delivery of one key and a new key in another month.
+    rows = [
+        ("2022/03/01", "A", "PM2.5", 1, ["1"], t),
+        ("2022/03/01", " A", "PM2.5 ", 2, ["2"], t + dt.timedelta(hours=5)),
+        ("2022/04/02", "B", "PM2.5", 3, ["3"], t),
+    ]
+    batch = spark.createDataFrame(rows, schema)
+    table = PartitionedTable(spark, fresh_dir(spark, "curated"), "substring(day, 1, 7)", schema)
+
+    def merge(cur, b):
+        return rd.merge_latest(cur, b).select(*cols)
+
+    once = sorted(table.upsert(batch, merge).collect())
+    twice = sorted(table.upsert(batch, merge).collect())
+    assert once == twice
+    assert [(r["station"], r["reading_id"]) for r in once] == [("A", 2), ("B", 3)]
