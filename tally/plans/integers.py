@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tally.operators import integers as ints
 from tally.sources.storage import fresh_dir, materialize
 from tally.sources.tables import load
-from tally.sources.text import write_key_values, write_lines
+from tally.sources.text import write_key_values
 
 TABLE = "integer_lines"
 RESULT_KEY = "test"

@@ -45,19 +45,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Eager checkpoint into the shared checkpoint folder, then cached.
-
-    Used for inputs read many times (k-means rounds): the cache serves the
-    rounds and, if an executor is lost, its partitions are rebuilt from the
-    checkpoint files rather than from the original scan and preparation.
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/tally-checkpoints")
-    return df.checkpoint(eager=True).persist()
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

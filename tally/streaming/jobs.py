@@ -17,7 +17,7 @@ from tally.functions.integers import integer_value
 from tally.functions.text import tokens
 from tally.operators import clustering as km
 from tally.operators import readings as rd
-from tally.sources.storage import PartitionedTable, VersionedTable, fresh_dir
+from tally.sources.storage import PartitionedTable, fresh_dir
 from tally.streaming.core import UpsertSink, run_available, stream_table
 
 
@@ -188,8 +188,3 @@ def profile_stream_assign(
     q = labelled.writeStream.format("parquet").option("path", result).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
     return spark.read.parquet(result)
-
-
-def table_version_count(spark: SparkSession, root: str) -> int:
-    """Number of committed versions of an upserted result table."""
-    return len(VersionedTable(spark, root)._committed())

@@ -8,7 +8,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tally.operators import clustering as km
 from tally.operators import readings as rd
