@@ -158,3 +158,21 @@ def distinct_stations_per_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day, a HyperLogLog++ estimate of the distinct stripped stations."""
     st = df.select("day", strip(F.col("station")).alias("station")).where(F.col("station").isNotNull())
     return st.groupBy("day").agg(F.approx_count_distinct("station", rsd).cast("bigint").alias("stations"))
+
+
+def coverage_gaps(latest: DataFrame) -> DataFrame:
+    """Per station and measure: first and last day, days with a reading, missing days.
+
+    ``latest`` holds one row per (day, station, measure). Days that are not
+    real ``yyyy/MM/dd`` dates are left out of the span and the count.
+    """
+    dated = latest.select("station", "measure", F.try_to_date(F.col("day"), "yyyy/MM/dd").alias("d")).where(F.col("d").isNotNull())
+    per = dated.groupBy("station", "measure").agg(F.min("d").alias("first"), F.max("d").alias("last"), F.count(F.lit(1)).alias("days"))
+    return per.select(
+        "station",
+        "measure",
+        F.date_format("first", "yyyy/MM/dd").alias("first_day"),
+        F.date_format("last", "yyyy/MM/dd").alias("last_day"),
+        "days",
+        (F.datediff("last", "first") + 1 - F.col("days")).cast("bigint").alias("missing"),
+    )

@@ -300,3 +300,21 @@ def station_hourly_mean_profile(spark: SparkSession, folder: str, measure: str =
 def approx_stations_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct stations per day, in fixed memory per group."""
     return rd.distinct_stations_per_day(_readings(spark, folder))
+
+
+STATION_COVERAGE_GAPS_SQL = f"""
+WITH l AS (SELECT station, measure, try_strptime(day, '%Y/%m/%d')::DATE AS d FROM ({LATEST_SQL})),
+p AS (SELECT station, measure, min(d) AS f, max(d) AS t, count(*)::BIGINT AS days FROM l WHERE d IS NOT NULL GROUP BY ALL)
+SELECT station, measure, strftime(f, '%Y/%m/%d') AS first_day, strftime(t, '%Y/%m/%d') AS last_day, days,
+       (date_diff('day', f, t) + 1 - days)::BIGINT AS missing
+FROM p
+"""
+
+
+def station_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each station's measure is: its day span and the days missing in it.
+
+    Re-deliveries are resolved first, so a day counts once however often it
+    was delivered.
+    """
+    return rd.coverage_gaps(rd.latest_version(_readings(spark, folder)))

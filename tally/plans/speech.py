@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.text import tokens
 from tally.operators import text
 from tally.sources.storage import VersionedTable, fresh_dir, materialize
 from tally.sources.tables import load
@@ -203,3 +204,25 @@ def incremental_word_count_merge(
     batch = text.word_count(lines.where(F.col("ingested_at") >= cut))
     tag = "from-" + cutoff.replace(" ", "T").replace(":", "").replace("-", "")
     return table.apply(tag, lambda saved: text.merge_counts(saved, batch))
+
+
+WORD_COUNT_BY_INGEST_DAY_SQL = """
+SELECT doc_name, strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, word, count(*)::BIGINT AS n
+FROM (SELECT doc_name, ingested_at, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM speech_lines)
+GROUP BY ALL
+"""
+
+
+def word_count_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts per transcript and UTC day of ingestion: the batch form of the hourly stream.
+
+    The key is (transcript, day, token); partial counts before the shuffle
+    keep the hot transcript from loading one reducer.
+    """
+    lines = _lines(spark, folder)
+    toks = lines.select(
+        "doc_name",
+        F.date_format(F.to_utc_timestamp("ingested_at", spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd").alias("day"),
+        F.explode(tokens(F.col("line"))).alias("word"),
+    )
+    return toks.groupBy("doc_name", "day", "word").agg(F.count(F.lit(1)).alias("n"))
