@@ -14,18 +14,20 @@ The rule is Lloyd's algorithm with integer arithmetic and these choices:
 - seeding takes the first k rows in a given order (blanks as 0) and, in
   round 1 only, those rows take their own index without a distance test.
 
-Execution. The rows are tagged with a stable row id and checkpointed into the
-shared checkpoint folder, then cached, so the rounds reread memory and a lost
-executor rebuilds its partitions from the checkpoint. A single model lives on
-the driver as k literal vectors (k times width numbers, a bound set by the
-parameters); distances are unrolled over positions and centroids, so the
-assignment compiles to generated code with no shuffle. Each round is one
+Execution. The rows are tagged with a stable row id and written once as a
+Parquet table in the run folder, then cached: the rounds reread memory, a
+lost executor rereads its partition from the table, and a resumed run sees
+the same rows. A single model (k rows) enters each round as a scalar
+subquery, computed once per job and held as one runtime value, so every
+round runs the same generated code. Distances are unrolled over positions
+into SQL expressions and computed once per centroid in their own
+projection; the assignment is narrow, with no shuffle. Each round is one
 aggregate with partial sums per task: k rows per group cross the shuffle.
-Grouped runs (one model per station, per saved run or per k) keep the models
-as a small table joined to the rows, broadcast only when the number of
-groups times k is under a checked bound. Every round's model is written to a
-model store, which cuts the lineage between rounds and lets a stopped run
-resume from its last saved round.
+Grouped runs (one model per station, per saved run or per k) keep the
+models as a small table joined to the rows, broadcast only when the number
+of groups times k is under a checked bound. Every round's model is written
+to a model store, which cuts the lineage between rounds and lets a stopped
+run resume from its last saved round.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ LiteralModel = list[tuple[int, list[int]]]
 
 
 def model_literal(model: LiteralModel) -> Column:
-    """A driver-side model as an ``array<struct<cluster, centroid>>`` column, ascending cluster."""
+    """A model held in Python as an ``array<struct<cluster, centroid>>`` column, ascending cluster."""
     return F.array(
         *[
             F.struct(F.lit(c).cast("int").alias("cluster"), F.array(*[F.lit(int(v)).cast("bigint") for v in vec]).alias("centroid"))
@@ -261,23 +263,29 @@ def kmeans(
         if order_by is None:
             raise ValueError("seeding needs an order_by")
         keys = [*order_by, F.col("_row")]
-        # Per-group top k: Spark applies the row limit before the shuffle, and
-        # without groups the same window sees only the k rows of a top-k.
-        ranked = data.withColumn("cluster", (F.row_number().over(Window.partitionBy(*group).orderBy(*keys)) - 1).cast("int"))
-        group_k = F.col(k_column) if k_column else F.lit(k)
-        top = (data.orderBy(*keys).limit(k).withColumn("cluster", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int"))
-               if not group else ranked.where((F.col("cluster") < k) & (F.col("cluster") < group_k)))
-        full = (
-            top.groupBy(*group)
-            .agg(F.count(F.lit(1)).alias("_n"), F.first(group_k).alias("_k"))
-            .where(F.col("_n") == F.col("_k"))
-            .drop("_n", "_k")
-        )
+        if group:
+            # Per-group top k: Spark applies the row limit before the shuffle, so
+            # a group holding a third of all rows sends k rows per task.
+            group_k = F.col(k_column) if k_column else F.lit(k)
+            ranked = data.withColumn("cluster", (F.row_number().over(Window.partitionBy(*group).orderBy(*keys)) - 1).cast("int"))
+            top = ranked.where((F.col("cluster") < k) & (F.col("cluster") < group_k))
+            full = (
+                top.groupBy(*group)
+                .agg(F.count(F.lit(1)).alias("_n"), F.first(group_k).alias("_k"))
+                .where(F.col("_n") == F.col("_k"))
+                .select(*group)
+            )
+            chosen = top.join(full, list(group), "left_semi")
+        else:
+            # A top-k; the window then numbers only those k rows.
+            chosen = data.orderBy(*keys).limit(k).withColumn(
+                "cluster", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int")
+            )
         seeds_path = f"{store.root}/seeds"
         if path_exists(spark, f"{seeds_path}/_SUCCESS"):
             seeds = spark.read.parquet(seeds_path)
         else:
-            seeds = materialize(top.join(full, list(group), "left_semi") if group else top, seeds_path)
+            seeds = materialize(chosen, seeds_path)
         seeds = seeds.select(*group, "_row", "cluster", seed_centroid(features, width).alias("centroid"))
         if not group:
             found = seeds.count()

@@ -154,10 +154,14 @@ def hourly_mean_profile(df: DataFrame, width: int = HOURS) -> DataFrame:
     return per.select("station", "days", profile.alias("profile"))
 
 
-def distinct_stations_per_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day, a HyperLogLog++ estimate of the distinct stripped stations."""
+def distinct_stations_per_day(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day, a HyperLogLog estimate of the distinct stripped stations.
+
+    Each group holds one DataSketches HLL sketch of at most 2^lg_k buckets
+    (relative standard error 0.8 % at the default), exact while small.
+    """
     st = df.select("day", strip(F.col("station")).alias("station")).where(F.col("station").isNotNull())
-    return st.groupBy("day").agg(F.approx_count_distinct("station", rsd).cast("bigint").alias("stations"))
+    return st.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("station", lg_k)).cast("bigint").alias("stations"))
 
 
 def coverage_gaps(latest: DataFrame) -> DataFrame:

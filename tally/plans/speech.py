@@ -152,10 +152,15 @@ def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     return text.vocabulary(text.word_count(_lines(spark, folder)))
 
 
-def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct tokens, in fixed memory per task."""
+def approx_vocabulary_size(spark: SparkSession, folder: str, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the distinct tokens, in fixed memory per task.
+
+    One DataSketches HLL sketch per task (2^lg_k buckets, relative standard
+    error about 1.04 / 2^(lg_k/2), 0.4 % at the default) is merged across
+    tasks; the sketch is a single binary buffer.
+    """
     toks = text.words(_lines(spark, folder))
-    return toks.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
+    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("bigint").alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.005, error: float = 0.001) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from tally.plans import clustering, integers, readings, speech
 from tally.streaming import jobs as streams
-from tests import kmeans_reference as ref
+from tests import kmeans_brute_force as ref
 from tests.conftest import data_root
 
 

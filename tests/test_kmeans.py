@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tally.functions.vectors import squared_distance
 from tally.operators import clustering as km
 from tally.sources.storage import fresh_dir
-from tests import kmeans_reference as ref
+from tests import kmeans_brute_force as ref
 
 SCHEMA = "id string, features array<int>"
 
