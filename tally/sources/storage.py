@@ -20,10 +20,20 @@ class WorkDirUnset(RuntimeError):
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. In local mode (one machine, where
+    every task sees the same disk) an unset folder is replaced by a fresh
+    scratch folder, registered as the context's checkpoint folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise WorkDirUnset("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")
