@@ -36,14 +36,23 @@ def _replace_keys(keys: list[str]):
 
 
 def streaming_word_count(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
-    """Running word counts: a stateful aggregate whose updated rows are upserted per batch."""
+    """Running word counts: a stateful aggregate whose updated rows are upserted per batch.
+
+    In update mode each changed word arrives with its full current count,
+    so replacing those words is idempotent. The result table is split into
+    hash buckets of the word and rewritten in place, bucket by bucket.
+    """
     result, checkpoint = _folders(spark, "streaming_word_count", out)
     lines = stream_table(spark, folder, "speech_lines", files_per_batch)
     counts = lines.select(F.explode(tokens(F.col("line"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    sink = UpsertSink(result, _replace_keys(["word"]), lambda s: s.createDataFrame([], "word string, n bigint"))
-    q = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    table = PartitionedTable(spark, result, "pmod(xxhash64(word), 16)", "word string, n bigint")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, _replace_keys(["word"]))
+
+    q = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
-    return sink.read(spark)
+    return table.read()
 
 
 def hourly_word_counts_stream(
@@ -53,6 +62,8 @@ def hourly_word_counts_stream(
 
     The watermark keeps each hour's state for ``lateness`` after the newest
     ingestion time seen, so rows that arrive up to that late are counted.
+    Updated (hour, word) rows replace their old values in a table split by
+    the month of the hour, so a late row rewrites only its own month.
     """
     result, checkpoint = _folders(spark, "hourly_word_counts", out)
     lines = stream_table(spark, folder, "speech_lines", files_per_batch).withWatermark("ingested_at", lateness)
@@ -60,12 +71,16 @@ def hourly_word_counts_stream(
     counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "word", "n"
     )
-    sink = UpsertSink(
-        result, _replace_keys(["window_start", "word"]), lambda s: s.createDataFrame([], "window_start timestamp, word string, n bigint")
+    table = PartitionedTable(
+        spark, result, "date_format(window_start, 'yyyy-MM')", "window_start timestamp, word string, n bigint"
     )
-    q = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, _replace_keys(["window_start", "word"]))
+
+    q = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
-    return sink.read(spark)
+    return table.read()
 
 
 TOTAL_SCHEMA = "valid_tokens bigint, total decimal(38,0)"
