@@ -369,3 +369,23 @@ def kmeans(
         raise ValueError("no round to run: the store already holds the requested rounds")
     final = _collect_model(models[rounds_run]) if not group else None
     return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group)
+
+
+def update_centroids(
+    labelled: DataFrame, model: DataFrame, group: Sequence[str] = (), width: int = WIDTH, anchor: bool = True, features: str = "features"
+) -> DataFrame:
+    """One update step: ``(group..., cluster, centroid, members)`` from labelled rows.
+
+    ``labelled`` carries ``cluster`` and ``distance`` from :func:`assign`
+    against ``model`` (``(group..., cluster, centroid)``); with ``anchor``
+    off the result is the plain truncated mean.
+    """
+    stats = member_stats(labelled.withColumn("own", F.col("distance")), group, width, features)
+    return updated_model(model.select(*group, "cluster", "centroid"), stats, group, width, anchor)
+
+
+def resume_kmeans(
+    rows: DataFrame, model: LiteralModel | DataFrame, store_dir: str, rounds: int = 30, **options
+) -> KMeansRun:
+    """Continue clustering from saved centroids: every round assigns all rows, then updates."""
+    return kmeans(rows, store_dir, initial=model, rounds=rounds, **options)

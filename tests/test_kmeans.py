@@ -98,3 +98,15 @@ def test_grouped_equals_separate_runs(spark):
 def test_fewer_rows_than_k_is_an_error(spark):
     with pytest.raises(ValueError):
         km.kmeans(frame(spark, TWO_ROUNDS[:3]), fresh_dir(spark, f"few-{uuid.uuid4().hex}"), order_by=[F.col("id")], width=2)
+
+
+def test_update_centroids_and_resume_entry_points(spark):
+    df = frame(spark, TWO_ROUNDS)
+    model = spark.createDataFrame([(0, [0, 0]), (1, [10, 10]), (2, [20, 20]), (3, [30, 30])], "cluster int, centroid array<bigint>")
+    labelled = km.assign(df, [(0, [0, 0]), (1, [10, 10]), (2, [20, 20]), (3, [30, 30])], width=2)
+    new = {r["cluster"]: list(r["centroid"]) for r in km.update_centroids(labelled, model, width=2).collect()}
+    brute = ref.update([list(v) for _, v in TWO_ROUNDS], [r["cluster"] for r in labelled.collect()],
+                       [(0, [0, 0]), (1, [10, 10]), (2, [20, 20]), (3, [30, 30])], width=2)
+    assert new == dict(brute)
+    one = km.kmeans(df, fresh_dir(spark, "r1"), order_by=[F.col("id")], rounds=1, width=2)
+    assert km.resume_kmeans(df, one.final, fresh_dir(spark, "r2"), rounds=1, width=2).final == [(0, [6, 6]), (1, [11, 11]), (2, [20, 20]), (3, [29, 31])]
