@@ -34,7 +34,11 @@ def saved(spark, folder):
     return clustering.saved_model(spark, folder)
 
 
-def test_profile_kmeans_matches_rule(spark, folder):
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_profile_kmeans_matches_rule(spark, name):
+    folder = os.path.join(data_root(), name)
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows folder")
     rows = profiles(spark, folder)
     labels, model, _ = ref.run([list(r["features"]) for r in rows], seeds=[0, 1, 2, 3])
     got = clustering.profile_kmeans(spark, folder).collect()
@@ -49,7 +53,11 @@ def test_plain_mean_variant(spark, folder):
     assert [(m["cluster"], list(m["centroid"])) for m in got["model"]] == model
 
 
-def test_resume_one_round_and_history(spark, folder):
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_resume_one_round_and_history(spark, name):
+    folder = os.path.join(data_root(), name)
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows folder")
     rows = profiles(spark, folder)
     vecs = [list(r["features"]) for r in rows]
     start = saved(spark, folder)
