@@ -180,6 +180,7 @@ class KMeansRun:
     store: str
     final: LiteralModel | None = None
     group: tuple[str, ...] = field(default_factory=tuple)
+    small: bool = True
 
     def history(self) -> DataFrame:
         """``(round, group..., cluster, centroid, members, moved)`` for rounds 1 and on."""
@@ -190,7 +191,9 @@ class KMeansRun:
         """The labelled rows with their group's final model attached."""
         if self.final is not None:
             return self.labelled.withColumn("model", model_literal(self.final))
-        return self.labelled.join(F.broadcast(pack(self.model, self.group)), list(self.group))
+        packed = pack(self.model, self.group)
+        # Broadcast only under the size bound checked when the run started.
+        return self.labelled.join(F.broadcast(packed) if self.small else packed, list(self.group))
 
 
 class ModelStore:
@@ -368,7 +371,7 @@ def kmeans(
     if final_labels is None:
         raise ValueError("no round to run: the store already holds the requested rounds")
     final = _collect_model(models[rounds_run]) if not group else None
-    return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group)
+    return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group, small)
 
 
 def update_centroids(

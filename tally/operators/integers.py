@@ -92,9 +92,13 @@ def sort_values(values: DataFrame, path: str, tiebreak: Column | None = None) ->
     """``(position, value)`` ascending, duplicates kept, positions from 1.
 
     ``tiebreak`` (for instance a hash of line id and token position) lets the
-    range partitioner split a value that occurs very often.
+    range partitioner split a value that occurs very often. Only the value
+    and the tie-break hash cross the shuffle.
     """
-    return with_position(values, [F.col("value")], path, tiebreak).select("position", "value")
+    if tiebreak is None:
+        return with_position(values.select("value"), [F.col("value")], path).select("position", "value")
+    slim = values.select("value", tiebreak.alias("_tb"))
+    return with_position(slim, [F.col("value")], path, F.col("_tb")).select("position", "value")
 
 
 def stats_by(df: DataFrame, by: str, col: str = "line") -> DataFrame:

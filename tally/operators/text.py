@@ -59,8 +59,8 @@ def sort_tokens(df: DataFrame, col: str = "line", row_id: str | None = None) ->
     """
     if row_id is None:
         return words(df, col).orderBy("word")
-    toks = tokenize(df, col, (row_id,))
-    return toks.orderBy("word", F.xxhash64(row_id, "pos")).select("word")
+    toks = tokenize(df, col, (row_id,)).select("word", F.xxhash64(row_id, "pos").alias("_tb"))
+    return toks.orderBy("word", "_tb").select("word")
 
 
 def most_frequent(counts: DataFrame, k: int) -> DataFrame:

@@ -166,6 +166,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple
     )
     final = run.model.select("k", "cluster", "centroid", "members")
     labelled = run.labelled.select("k", "cluster", "features")
+    # The final models hold sum(ks) centroids, a bound set by the parameter.
     cost = labelled.join(F.broadcast(final.select("k", "cluster", "centroid")), ["k", "cluster"]).select(
         "k", squared_distance("features", "centroid", km.WIDTH).alias("d")
     )
