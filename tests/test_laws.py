@@ -70,3 +70,14 @@ def test_frequency_order_is_total(spark):
     assert [r["position"] for r in ranked] == list(range(1, len(ranked) + 1))
     direct = sorted((r["word"], r["n"]) for r in text.word_count(spark.read.parquet(f"{folder}/speech_lines.parquet")).collect())
     assert sorted((w, n) for n, w in keys) == direct
+
+
+def test_command_line_runs_a_job(spark):
+    from tally.__main__ import main, resolve
+
+    assert resolve("speech.word_count") is speech.word_count
+    with pytest.raises(SystemExit):
+        resolve("nothing.here")
+    out = fresh_dir(spark, "cli")
+    main(["integers.integer_sum_or_zero", folders()[0], out])
+    assert spark.read.parquet(out).count() == 1
