@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.vectors import distance_sql, nearest, quote
-from tally.sources.storage import list_dirs, materialize, path_exists
+from tally.sources.storage import commit_table, list_dirs, path_exists
 
 WIDTH = 24
 # Broadcast grouped models only while groups * k stays under this many centroids.
@@ -204,6 +204,7 @@ class ModelStore:
         self.root = root.rstrip("/")
 
     def rounds(self) -> list[int]:
+        """Saved rounds; a round folder exists only once its write is committed."""
         out = []
         for name in list_dirs(self.spark, self.root):
             if name.startswith("round=") and name[6:].isdigit():
@@ -211,7 +212,7 @@ class ModelStore:
         return sorted(out)
 
     def save(self, r: int, model: DataFrame) -> DataFrame:
-        return materialize(model, f"{self.root}/round={r}")
+        return commit_table(model, f"{self.root}/round={r}")
 
     def load(self, r: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/round={r}")
@@ -256,10 +257,10 @@ def kmeans(
     # a resumed run read the same rows and row ids, and a lost executor
     # rereads its partition from that table instead of recomputing the input.
     rows_path = f"{store.root}/rows"
-    if path_exists(spark, f"{rows_path}/_SUCCESS"):
+    if path_exists(spark, rows_path):
         data = spark.read.parquet(rows_path).persist()
     else:
-        data = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), rows_path).persist()
+        data = commit_table(rows.withColumn("_row", F.monotonically_increasing_id()), rows_path).persist()
     forced: DataFrame | None = None
 
     if initial is None:
@@ -285,10 +286,10 @@ def kmeans(
                 "cluster", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int")
             )
         seeds_path = f"{store.root}/seeds"
-        if path_exists(spark, f"{seeds_path}/_SUCCESS"):
+        if path_exists(spark, seeds_path):
             seeds = spark.read.parquet(seeds_path)
         else:
-            seeds = materialize(chosen, seeds_path)
+            seeds = commit_table(chosen, seeds_path)
         seeds = seeds.select(*group, "_row", "cluster", seed_centroid(features, width).alias("centroid"))
         if not group:
             found = seeds.count()

@@ -177,3 +177,21 @@ class PartitionedTable:
         )
         remove_own_folder(self.spark, staging)
         return self.read()
+
+
+def commit_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` so that ``path`` appears only once the write succeeded.
+
+    The data goes to an attempt folder beside ``path`` and is then renamed
+    into place, so a job that dies mid-write leaves no half-written table at
+    ``path`` and a rerun can tell committed entries from failed attempts.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    fs, src = _fs(spark, attempt)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.rename(src, dst):
+        raise FileExistsError(f"could not commit {path}")
+    return spark.read.schema(df.schema).parquet(path)

@@ -110,3 +110,16 @@ def test_update_centroids_and_resume_entry_points(spark):
     assert new == dict(brute)
     one = km.kmeans(df, fresh_dir(spark, "r1"), order_by=[F.col("id")], rounds=1, width=2)
     assert km.resume_kmeans(df, one.final, fresh_dir(spark, "r2"), rounds=1, width=2).final == [(0, [6, 6]), (1, [11, 11]), (2, [20, 20]), (3, [29, 31])]
+
+
+def test_failed_attempt_does_not_block_resume(spark):
+    from tally.sources.storage import materialize
+
+    df = frame(spark, TWO_ROUNDS)
+    store = fresh_dir(spark, "t-crash")
+    km.kmeans(df, store, order_by=[F.col("id")], rounds=1, width=2)
+    # A write that died before committing leaves only an attempt folder behind.
+    materialize(spark.createDataFrame([(9, [0, 0])], "cluster int, centroid array<bigint>"), f"{store}/_attempts/round=2-dead")
+    cont = km.kmeans(df, store, order_by=[F.col("id")], rounds=2, width=2)
+    assert cont.final == [(0, [6, 6]), (1, [11, 11]), (2, [20, 20]), (3, [29, 31])]
+    assert cont.history().select("round").distinct().count() == 2
