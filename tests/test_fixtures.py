@@ -138,3 +138,27 @@ def test_writer_refuses_existing_folder(spark):
     write_key_values(text.word_count(df), out, "word", "n")
     with pytest.raises(Exception):
         write_key_values(text.word_count(df), out, "word", "n")
+
+
+def test_text_file_readers(spark):
+    from tally.sources.readings import read_readings
+    from tally.sources.text import read_clustered, read_integers, write_lines
+
+    ints_dir = fresh_dir(spark, "ints-text")
+    write_lines(lines(spark, ["10 2 +2 -5", "", "1.5 abc"]).where(F.col("line").isNotNull()), "line", ints_dir)
+    got = sorted((r["token"], r["valid"], r["value"]) for r in read_integers(spark, ints_dir).collect())
+    assert got == sorted([("10", True, 10), ("2", True, 2), ("+2", True, 2), ("-5", True, -5), ("1.5", False, None), ("abc", False, None)])
+
+    csv_dir = fresh_dir(spark, "csv-text")
+    write_lines(lines(spark, CSV), "line", csv_dir)
+    rows = {(r["day"], r["station"], r["measure"]): list(r["cells"]) for r in read_readings(spark, csv_dir).collect()}
+    assert rows[("2024/01/01", "North", "PM2.5")] == ["12#", "3.5", "-2", "NR", "", "007"]
+    assert rows[("2024/01/02", " North ", " PM2.5 ")] == ["35x", " 7 ", "9"]
+    assert rows[("short", None, None)] == []
+
+    # Made-up saved line whose centroids are listed in descending cluster order.
+    saved = fresh_dir(spark, "clustered-text")
+    write_lines(lines(spark, ["t,29,31,;t,20,20,;t,11,11,;t,6,6,;3\tg,29,,"]), "line", saved)
+    rec = read_clustered(spark, saved, centroid_order="descending").first()
+    assert rec["cluster"] == 3 and rec["day"] == "g" and list(rec["features"]) == [29, None]
+    assert [(m["cluster"], list(m["centroid"])) for m in rec["model"]] == [(3, [29, 31]), (2, [20, 20]), (1, [11, 11]), (0, [6, 6])]

@@ -92,3 +92,13 @@ def test_repeated_merge_leaves_table_unchanged(spark):
     twice = sorted(table.upsert(batch, merge).collect())
     assert once == twice
     assert [(r["station"], r["reading_id"]) for r in once] == [("A", 2), ("B", 3)]
+
+
+def test_repeated_count_merge_counts_once(spark):
+    base = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
+    batch = spark.createDataFrame([("a", 1), ("c", 4)], "word string, n long")
+    table = VersionedTable(spark, fresh_dir(spark, "counts"))
+    table.commit(base, "base")
+    first = sorted(table.apply("from-20220101", lambda saved: text.merge_counts(saved, batch)).collect())
+    again = sorted(table.apply("from-20220101", lambda saved: text.merge_counts(saved, batch)).collect())
+    assert first == again == sorted([("a", 3), ("b", 1), ("c", 4)])
