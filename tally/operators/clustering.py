@@ -218,6 +218,33 @@ class ModelStore:
         return self.spark.read.parquet(f"{self.root}/round={r}")
 
 
+def first_rows(data: DataFrame, keys: Sequence[Column], k: int, group: Sequence[str] = (), k_column: str | None = None) -> DataFrame:
+    """The first ``k`` rows in ``keys`` order (per group), numbered 0.. in ``cluster``.
+
+    Per group this is a row-number window whose limit Spark applies before
+    the shuffle (a partial window group limit), so a group holding a third of
+    all rows sends at most k rows per task. A group with fewer rows than its
+    k (``k_column``, else ``k``) is left out. Without groups it is a top-k.
+    """
+    group = tuple(group)
+    if not group:
+        # A top-k; the window then numbers only those k rows.
+        return data.orderBy(*keys).limit(k).withColumn("cluster", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int"))
+    group_k = F.col(k_column) if k_column else F.lit(k)
+    # The limit is inferred only from a filter on the row number itself.
+    ranked = data.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*keys)))
+    top = ranked.where((F.col("_rn") <= k) & (F.col("_rn") <= group_k)).withColumn(
+        "cluster", (F.col("_rn") - 1).cast("int")
+    ).drop("_rn")
+    full = (
+        top.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("_n"), F.first(group_k).alias("_k"))
+        .where(F.col("_n") == F.col("_k"))
+        .select(*group)
+    )
+    return top.join(full, list(group), "left_semi")
+
+
 def _collect_model(model: DataFrame) -> LiteralModel:
     return sorted((int(r["cluster"]), [int(v) for v in r["centroid"]]) for r in model.select("cluster", "centroid").collect())
 
@@ -266,25 +293,7 @@ def kmeans(
     if initial is None:
         if order_by is None:
             raise ValueError("seeding needs an order_by")
-        keys = [*order_by, F.col("_row")]
-        if group:
-            # Per-group top k: Spark applies the row limit before the shuffle, so
-            # a group holding a third of all rows sends k rows per task.
-            group_k = F.col(k_column) if k_column else F.lit(k)
-            ranked = data.withColumn("cluster", (F.row_number().over(Window.partitionBy(*group).orderBy(*keys)) - 1).cast("int"))
-            top = ranked.where((F.col("cluster") < k) & (F.col("cluster") < group_k))
-            full = (
-                top.groupBy(*group)
-                .agg(F.count(F.lit(1)).alias("_n"), F.first(group_k).alias("_k"))
-                .where(F.col("_n") == F.col("_k"))
-                .select(*group)
-            )
-            chosen = top.join(full, list(group), "left_semi")
-        else:
-            # A top-k; the window then numbers only those k rows.
-            chosen = data.orderBy(*keys).limit(k).withColumn(
-                "cluster", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int")
-            )
+        chosen = first_rows(data, [*order_by, F.col("_row")], k, group, k_column)
         seeds_path = f"{store.root}/seeds"
         if path_exists(spark, seeds_path):
             seeds = spark.read.parquet(seeds_path)

@@ -81,3 +81,14 @@ def test_odd_rows_tables_load(spark, odd):
     for name in ("speech_lines", "integer_lines", "hourly_readings", "day_profiles", "clustered_days"):
         assert os.path.exists(os.path.join(odd, f"{name}.parquet"))
         assert load(spark, odd, name).count() > 0
+
+
+def test_per_group_seeds_limit_rows_before_the_shuffle(spark, sf001):
+    from pyspark.sql import functions as F
+
+    p = load(spark, sf001, "day_profiles")
+    seeds = km.first_rows(p, [F.desc("day"), F.asc("profile_id")], 4, ("station",))
+    shown = plan(seeds)
+    assert "WindowGroupLimit" in shown and "Partial" in shown
+    per = {r["station"]: sorted(x["cluster"] for x in seeds.collect() if x["station"] == r["station"]) for r in seeds.select("station").distinct().collect()}
+    assert all(v == [0, 1, 2, 3] for v in per.values())
