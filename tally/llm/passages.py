@@ -33,11 +33,6 @@ def lengths(window: int, first: int = FIRST_WINDOW) -> list[int]:
     return sizes
 
 
-def _slots(keys: np.ndarray, n: int) -> np.ndarray:
-    """The slot, 0 to n - 1, of each key; it never falls from one key to a larger one."""
-    return ((keys >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-
-
 class _Chunk:
     """The windows of a chunk's texts that are still candidates, level by level."""
 
@@ -95,7 +90,7 @@ def _sender(level: int, text: str, ids: str, chunk: str, sizes: list[int], n: in
         own = _Chunk(table, text, ids, sizes)
         for earlier in range(level):
             own.extend(_answers(answers, earlier))
-        slots = _slots(own.distinct, n)
+        slots = W.slots(own.distinct, n)
         opens = np.flatnonzero(np.diff(slots, prepend=np.uint64(n)))
         ends = [*opens[1:], len(slots)]
         number = table[chunk][0].as_py()

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import languages, mixing, near_duplicates, passages, quality, shards, tokens, vectors
+from tally.llm import language_model, languages, mixing, near_duplicates, passages, quality, shards, tokens, vectors
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
@@ -57,6 +57,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.shard_digests(_documents(spark, folder), SHARDS)
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model learnt from six sevenths of them."""
+    docs = _documents(spark, folder).withColumn("held_out", fold(7) == 2)
+    scored = language_model.score_documents(docs.withColumn("learns", ~F.col("held_out")), "learns")
+    return scored.select("doc_id", "held_out", *language_model.RESULTS)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learnt from three quarters of those with a known language."""
     docs = _documents(spark, folder, "lang").withColumn("held_out", fold(4) == 2)

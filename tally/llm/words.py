@@ -128,3 +128,8 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000)
         end = max(at + 1, int(np.searchsorted(sizes, base + most, side="right")))
         yield batch.slice(at, end - at)
         at = end
+
+
+def slots(keys: np.ndarray, n: int) -> np.ndarray:
+    """The slot, 0 to n - 1, of each key; it never falls from one key to a larger one."""
+    return ((keys >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
