@@ -8,8 +8,10 @@ their exact weighted similarity.
 
 Equal texts are one node from the start. In a bucket of candidates, only a few pivots are
 compared with every member: first the most central one, which joins a large group of near
-copies at once. Buckets whose members are then still apart get more pivots, until every
-pair of a bucket is connected or has been compared.
+copies at once, then eight more where members are still apart. Buckets of up to ``COMPLETE``
+members go on until every pair is connected or has been compared. In a larger one the work
+stays in proportion to its members: a document that is like none of the nine pivots joins
+the group through its other bands.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 14, 5
 COUNTERS = 1 << 16
 RARE = 0.1
-PIVOTS = (1, 8, 64, 512, 4096)
+PIVOTS = (1, 8, 64)
+COMPLETE = 64
 
 _random = np.random.default_rng(5)
 _DRAWS = 1 << 16
@@ -215,7 +218,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
         # A pivot has met its whole bucket. What is left matters where groups are still apart.
         met = chosen.select("bucket", F.col("pivot").alias("node"))
         rest = left.drop("label").join(met, ["bucket", "node"], "left_anti").join(labels, "node")
-        apart = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+        apart = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+        apart = apart.filter((F.col("low") < F.col("high")) & ((F.col("n") <= COMPLETE) | F.lit(rounds == 1)))
         left = checkpointed(rest.join(apart, "bucket", "left_semi").select("node", "weight", "bucket", "label", "central"))
 
     members = nodes.join(labels, "node")
