@@ -38,10 +38,14 @@ def chunk_of(docs: DataFrame, text: str, *keys: str) -> tuple[Column, int]:
     return F.pmod(F.xxhash64(*keys, text), F.lit(n)), n
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` saved in the folder that ``spark.checkpoint.dir`` names, without its lineage."""
+def checkpointed(df: DataFrame, parts: int | None = None) -> DataFrame:
+    """``df`` saved in the folder that ``spark.checkpoint.dir`` names, without its lineage.
+
+    ``parts`` is the number of files for a small table, so that later steps do not run
+    many near-empty tasks.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return (df.coalesce(parts) if parts else df).checkpoint()
 
 
 def shared_folder(spark: SparkSession) -> str:

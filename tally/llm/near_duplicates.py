@@ -17,7 +17,7 @@ the group through its other bands.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ COUNTERS = 1 << 16
 RARE = 0.1
 PIVOTS = (1, 8, 64)
 COMPLETE = 64
+PART_ROWS = 250_000
 
 _random = np.random.default_rng(5)
 _DRAWS = 1 << 16
@@ -183,6 +184,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
     nodes = checkpointed(
         signed.groupBy("node").agg(F.min("id").alias("id"), F.any_value("weight").alias("weight"), F.any_value("bands").alias("bands"))
     )
+    parts = max(1, ceil(nodes.count() / PART_ROWS))
     labels = nodes.select("node", F.col("node").alias("label"))
 
     members = nodes.select("node", "weight", F.posexplode("bands").alias("band", "value")).select(
@@ -191,7 +193,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     crowded = members.join(shared, "bucket")
     central = crowded.groupBy("node").agg(F.sum("n").alias("central"))
-    left = checkpointed(crowded.select("node", "weight", "bucket", F.col("node").alias("label")).join(central, "node"))
+    left = checkpointed(crowded.select("node", "weight", "bucket", F.col("node").alias("label")).join(central, "node"), parts)
     wanted = left.select("node").distinct()
     texts = checkpointed(named.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
 
@@ -202,7 +204,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
         rounds += 1
         part = F.pmod(F.xxhash64("node", F.lit(rounds)), F.lit(pivots))
         best = left.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "node", "weight", "label")).alias("pivot"))
-        chosen = checkpointed(best.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.weight").alias("pivot_weight"), F.col("pivot.label").alias("pivot_label")))
+        chosen = checkpointed(best.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.weight").alias("pivot_weight"), F.col("pivot.label").alias("pivot_label")), parts)
         alike = F.least("weight", "pivot_weight") >= similarity * F.greatest("weight", "pivot_weight")
         pairs = (
             left.join(chosen, "bucket")
@@ -213,14 +215,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         results = checkpointed(_verified(pairs, texts, frequencies, similarity))
-        labels = merged(labels, results.filter("similar").select("a", "b"))
+        labels = merged(labels, results.filter("similar").select("a", "b"), parts)
         compared = results.select("a", "b") if compared is None else compared.unionAll(results.select("a", "b"))
         # A pivot has met its whole bucket. What is left matters where groups are still apart.
         met = chosen.select("bucket", F.col("pivot").alias("node"))
         rest = left.drop("label").join(met, ["bucket", "node"], "left_anti").join(labels, "node")
         apart = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
         apart = apart.filter((F.col("low") < F.col("high")) & ((F.col("n") <= COMPLETE) | F.lit(rounds == 1)))
-        left = checkpointed(rest.join(apart, "bucket", "left_semi").select("node", "weight", "bucket", "label", "central"))
+        left = checkpointed(rest.join(apart, "bucket", "left_semi").select("node", "weight", "bucket", "label", "central"), parts)
 
     members = nodes.join(labels, "node")
     first = F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first")
