@@ -34,12 +34,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.vectors import distance_sql, nearest, quote
-from tally.sources.storage import commit_table, list_dirs, path_exists
+from tally.sources.storage import VersionedTable
 
 WIDTH = 24
 # Broadcast grouped models only while groups * k stays under this many centroids.
@@ -170,8 +171,8 @@ class KMeansRun:
 
     ``labelled``: the rows with ``cluster`` (labels of the last round, before
     its update) and ``distance``. ``model``: ``(group..., cluster, centroid,
-    members)`` after the last update. ``store``: folder holding one model
-    table per round (``round=r``; round 0 is the seed or starting model).
+    members)`` after the last update. ``store``: folder holding the model
+    saved after each round (round 0 is the seed or starting model).
     """
 
     labelled: DataFrame
@@ -184,8 +185,9 @@ class KMeansRun:
 
     def history(self) -> DataFrame:
         """``(round, group..., cluster, centroid, members, moved)`` for rounds 1 and on."""
-        spark = self.labelled.sparkSession
-        return spark.read.option("basePath", self.store).parquet(f"{self.store}/round=*").where(F.col("round") >= 1)
+        store = ModelStore(self.labelled.sparkSession, self.store)
+        models = [store.load(r).withColumn("round", F.lit(r)) for r in store.rounds() if r >= 1]
+        return reduce(DataFrame.unionByName, models)
 
     def with_model(self) -> DataFrame:
         """The labelled rows with their group's final model attached."""
@@ -197,25 +199,29 @@ class KMeansRun:
 
 
 class ModelStore:
-    """Per-round model tables under one folder: ``<root>/round=<r>``."""
+    """The tables of a run, each saved once: its rows, its seeds and the model after each round."""
 
     def __init__(self, spark, root: str):
-        self.spark = spark
         self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, self.root)
+        self.saved = set(self.table.tags())
 
     def rounds(self) -> list[int]:
-        """Saved rounds; a round folder exists only once its write is committed."""
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("round=") and name[6:].isdigit():
-                out.append(int(name[6:]))
-        return sorted(out)
+        """Rounds whose model is saved."""
+        return sorted(int(tag[6:]) for tag in self.saved if tag.startswith("round="))
+
+    def once(self, tag: str, make) -> DataFrame:
+        """The saved table ``tag``; if there is none, ``make()`` is saved as such."""
+        if tag in self.saved:
+            return self.table.current(tag)
+        self.saved.add(tag)
+        return self.table.commit(make(), tag, len(self.saved))
 
     def save(self, r: int, model: DataFrame) -> DataFrame:
-        return commit_table(model, f"{self.root}/round={r}")
+        return self.once(f"round={r}", lambda: model)
 
     def load(self, r: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/round={r}")
+        return self.table.current(f"round={r}")
 
 
 def first_rows(data: DataFrame, keys: Sequence[Column], k: int, group: Sequence[str] = (), k_column: str | None = None) -> DataFrame:
@@ -272,7 +278,8 @@ def kmeans(
     rows is left out (a single model with fewer rows is an error). With
     ``initial`` (a literal model, or a ``(group..., cluster, centroid)``
     table) every round assigns all rows. If ``store_dir`` already holds saved
-    rounds the run resumes after the last of them. ``k_column`` names a
+    rounds the run resumes after the last of them; if that was the last round wanted,
+    the finished run is returned. ``k_column`` names a
     column holding each group's own k (at most ``k``), for running several k
     side by side. ``track_moves`` records, per round and cluster, how many
     rows joined the cluster since the previous round.
@@ -283,22 +290,14 @@ def kmeans(
     # The prepared rows are written once into the run folder: later rounds and
     # a resumed run read the same rows and row ids, and a lost executor
     # rereads its partition from that table instead of recomputing the input.
-    rows_path = f"{store.root}/rows"
-    if path_exists(spark, rows_path):
-        data = spark.read.parquet(rows_path).persist()
-    else:
-        data = commit_table(rows.withColumn("_row", F.monotonically_increasing_id()), rows_path).persist()
+    cached = store.once("rows", lambda: rows.withColumn("_row", F.monotonically_increasing_id())).persist()
+    data = cached
     forced: DataFrame | None = None
 
     if initial is None:
         if order_by is None:
             raise ValueError("seeding needs an order_by")
-        chosen = first_rows(data, [*order_by, F.col("_row")], k, group, k_column)
-        seeds_path = f"{store.root}/seeds"
-        if path_exists(spark, seeds_path):
-            seeds = spark.read.parquet(seeds_path)
-        else:
-            seeds = commit_table(chosen, seeds_path)
+        seeds = store.once("seeds", lambda: first_rows(data, [*order_by, F.col("_row")], k, group, k_column))
         seeds = seeds.select(*group, "_row", "cluster", seed_centroid(features, width).alias("centroid"))
         if not group:
             found = seeds.count()
@@ -355,7 +354,8 @@ def kmeans(
     def labelled_at(r: int) -> DataFrame:
         return labels(data, r, models[r - 1], "cluster", "distance").withColumn("own", F.col("distance"))
 
-    models = {done: model}
+    # A resumed run also needs the models of the two rounds before the first new one.
+    models = {done: model} | {r: store.load(r) for r in saved if done - 2 <= r < done}
     literal = _collect_model(model) if (stop_when_stable and not group) else None
     r = done
     for r in range(done + 1, rounds + 1):
@@ -377,9 +377,10 @@ def kmeans(
                 break
 
     rounds_run = r
-    final_labels = labelled_at(rounds_run).drop("own") if rounds_run > done else None
-    if final_labels is None:
-        raise ValueError("no round to run: the store already holds the requested rounds")
+    if rounds_run - 1 not in models:
+        raise ValueError("a run needs at least one round")
+    final_labels = labelled_at(rounds_run).drop("own")
+    cached.unpersist()  # later reads of the labels take the saved rows
     final = _collect_model(models[rounds_run]) if not group else None
     return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group, small)
 

@@ -113,22 +113,25 @@ def kmeans_seed_model(spark: SparkSession, folder: str, k: int = 4) -> DataFrame
     )
 
 
-def _profile_kmeans(spark: SparkSession, folder: str, anchor: bool, label: str) -> DataFrame:
-    out = fresh_dir(spark, label)
+def _profile_kmeans(spark: SparkSession, folder: str, anchor: bool, label: str, out: str | None) -> DataFrame:
+    out = out or fresh_dir(spark, label)
     run = km.kmeans(_profiles(spark, folder), f"{out}/models", order_by=seed_order(), k=4, rounds=30, anchor=anchor)
     rows = run.with_model()
     write_clustered(rows, f"{out}/clustered")
     return materialize(rows.select("profile_id", "cluster", "model"), f"{out}/labelled")
 
 
-def profile_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Four clusters of all profiles after 30 rounds; labelled rows saved with the model."""
-    return _profile_kmeans(spark, folder, True, "profile_kmeans")
+def profile_kmeans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Four clusters of all profiles after 30 rounds; labelled rows saved with the model.
+
+    A run that stopped while clustering goes on if it gets the same ``out``.
+    """
+    return _profile_kmeans(spark, folder, True, "profile_kmeans", out)
 
 
-def profile_kmeans_plain_mean(spark: SparkSession, folder: str) -> DataFrame:
+def profile_kmeans_plain_mean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The same run with the plain truncated-mean update."""
-    return _profile_kmeans(spark, folder, False, "profile_kmeans_plain_mean")
+    return _profile_kmeans(spark, folder, False, "profile_kmeans_plain_mean", out)
 
 
 def kmeans_resume(spark: SparkSession, folder: str, run_name: str = SAVED_RUN, rounds: int = 30) -> DataFrame:

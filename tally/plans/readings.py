@@ -57,16 +57,6 @@ FROM ({FIELDS_SQL})
 """
 
 
-def _parsed(spark: SparkSession, folder: str) -> str:
-    """Parse the raw lines once; returns the folder of the table partitioned by kind."""
-    out = fresh_dir(spark, "reading_lines")
-    parsed = raw.parse(load(spark, folder, LINES)).withColumn(
-        "kind", F.when(F.col("reason").isNull(), F.lit("data")).otherwise(F.lit("rejected"))
-    )
-    parsed.drop("fields", "line").write.partitionBy("kind").parquet(out)
-    return out
-
-
 READING_LINES_PARSE_SQL = f"""
 SELECT line_id, file_name, line_no, fields[1] AS day, fields[2] AS station, fields[3] AS measure,
        fields[4:] AS cells
@@ -75,9 +65,14 @@ FROM ({REASON_SQL}) WHERE reason IS NULL
 
 
 def reading_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Data lines split into day, station, measure and raw cells; the rest quarantined."""
-    out = _parsed(spark, folder)
-    return raw.data_lines(spark.read.parquet(f"{out}/kind=data").withColumn("reason", F.lit(None).cast("string")))
+    """Data lines split into day, station, measure and raw cells; the rest quarantined.
+
+    The quarantine keeps each rejected line as it came, so it can be mended and read again.
+    """
+    parsed = raw.parse(load(spark, folder, LINES))
+    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason")
+    rejected.write.parquet(fresh_dir(spark, "rejected_lines"))
+    return raw.data_lines(parsed)
 
 
 READING_LINES_QUARANTINE_SQL = f"SELECT line_id, file_name, line_no, reason FROM ({REASON_SQL}) WHERE reason IS NOT NULL"
@@ -85,8 +80,8 @@ READING_LINES_QUARANTINE_SQL = f"SELECT line_id, file_name, line_no, reason FROM
 
 def reading_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that are not data, with the first reason that applies."""
-    out = _parsed(spark, folder)
-    return spark.read.parquet(f"{out}/kind=rejected").select("line_id", "file_name", "line_no", "reason")
+    parsed = raw.parse(load(spark, folder, LINES))
+    return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
 
 
 EXTRACT_SQL = f"""
@@ -212,14 +207,14 @@ READINGS_INCREMENTAL_MERGE_SQL = LATEST_SQL
 
 
 def readings_incremental_merge(spark: SparkSession, folder: str, cutoff: str = "2022-01-01 00:00:00") -> DataFrame:
-    """Curated latest-version table built before ``cutoff``, then later rows upserted.
+    """Curated latest-version table built before ``cutoff`` (UTC), then later rows upserted.
 
-    The curated table is partitioned by day and a merge rewrites only the
-    days its rows touch. Keeping the latest delivery per key is idempotent,
+    The curated table is partitioned by month and a merge rewrites only the
+    months its rows touch. Keeping the latest delivery per key is idempotent,
     so repeating the merge leaves the table unchanged.
     """
     rows = _readings(spark, folder)
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.lit(f"{cutoff}+00:00").cast("timestamp")
     table = PartitionedTable(spark, fresh_dir(spark, "readings_curated"), MONTH, LATEST_SCHEMA)
     table.upsert(rows.where(F.col("received_at") < cut), lambda cur, b: rd.merge_latest(cur, b).select(*LATEST_COLUMNS))
     return table.upsert(rows.where(F.col("received_at") >= cut), lambda cur, b: rd.merge_latest(cur, b).select(*LATEST_COLUMNS))

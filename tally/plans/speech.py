@@ -44,9 +44,11 @@ WORD_COUNT_LINES_SQL = f"SELECT word || chr(9) || n::VARCHAR AS line FROM ({WORD
 def word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The exact ``word<TAB>n`` lines of the word count, written in word order."""
     out = fresh_dir(spark, "word_count_lines")
-    counts = text.word_count(_lines(spark, folder))
-    write_lines(counts.orderBy("word"), text.token_lines(counts, "word", "n"), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    counts = materialize(text.word_count(_lines(spark, folder)), f"{out}/counts")
+    line = text.token_lines(counts, "word", "n")
+    write_lines(counts.orderBy("word"), line, f"{out}/text")
+    # Spark does not read text files back in name order.
+    return counts.orderBy("word").select(line.alias("line"))
 
 
 SAVED_COUNTS_RELOAD_SQL = WORD_COUNT_SQL
@@ -197,13 +199,13 @@ GROUP BY ALL
 def incremental_word_count_merge(
     spark: SparkSession, folder: str, cutoff: str = "2022-01-01 00:00:00"
 ) -> DataFrame:
-    """Save counts of lines ingested before ``cutoff``, then merge in the later lines.
+    """Save counts of lines ingested before ``cutoff`` (UTC), then merge in the later lines.
 
     The saved table is versioned; the merge commits a new version tagged with
     the batch, so running the same merge twice leaves the counts unchanged.
     """
     lines = _lines(spark, folder)
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.lit(f"{cutoff}+00:00").cast("timestamp")
     table = VersionedTable(spark, fresh_dir(spark, "word_counts"))
     table.commit(text.word_count(lines.where(F.col("ingested_at") < cut)), "base")
     batch = text.word_count(lines.where(F.col("ingested_at") >= cut))

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class WorkDirUnset(RuntimeError):
@@ -55,65 +57,81 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+LOG_SCHEMA = "version bigint, tag string, part string, folder string"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+class CommitLog:
+    """Which folders under ``root`` hold finished data, as a small append-only table.
 
+    Data always goes to a new folder. It counts once the log has a row for it, and the
+    rows of a commit are appended as one file, so a job that dies before, during or after
+    writing its data leaves the table as it was, and a retry starts with a new folder.
+    """
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def entries(self) -> list:
+        """All log rows, oldest first; none if nothing was ever committed."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/commits")
+            return sorted(log.collect(), key=lambda e: e["version"])
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+
+    def folder(self) -> str:
+        """A new folder for data that is not committed yet."""
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def next_version(self) -> int:
+        entries = self.entries()
+        return entries[-1]["version"] + 1 if entries else 0
+
+    def record(self, version: int, tag: str, parts: list[str | None], folder: str) -> None:
+        """Make the data in ``folder`` count."""
+        part = F.explode(F.array(*[F.lit(p).cast("string") for p in parts]))
+        row = self.spark.range(1).coalesce(1).select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(tag).alias("tag"), part.alias("part"), F.lit(folder).alias("folder")
+        )
+        row.write.mode("append").parquet(f"{self.root}/commits")
 
 
 class VersionedTable:
     """A Parquet table updated by writing whole new versions.
 
-    Version ``k`` lives in ``<root>/v=<k>_<tag>``; it counts once Spark has
-    committed it (its ``_SUCCESS`` marker exists). ``tag`` names the batch the
-    version applied, so applying the same batch again is detected and skipped:
-    a merge is idempotent even if a job is retried after a failure between
-    writing and returning. Readers always see the newest committed version;
-    an interrupted write leaves an uncommitted folder that is ignored.
+    ``tag`` names the batch that a version applied, so applying the same batch again is
+    detected and skipped. Readers see the newest committed version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
 
-    def _committed(self) -> list[tuple[int, str, str]]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if not name.startswith("v="):
-                continue
-            version, _, tag = name[2:].partition("_")
-            if version.isdigit() and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append((int(version), tag, name))
-        return sorted(out)
+    def tags(self) -> list[str]:
+        return [e["tag"] for e in self.log.entries()]
 
     def applied(self, tag: str) -> bool:
-        return any(t == tag for _, t, _ in self._committed())
+        return tag in self.tags()
 
-    def current(self) -> DataFrame:
-        versions = self._committed()
-        if not versions:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{versions[-1][2]}")
+    def current(self, tag: str | None = None) -> DataFrame:
+        """The newest version, or the newest one tagged ``tag``."""
+        folders = [e["folder"] for e in self.log.entries() if tag in (None, e["tag"])]
+        if not folders:
+            raise FileNotFoundError(f"no committed version under {self.log.root}")
+        return self.spark.read.parquet(folders[-1])
 
-    def commit(self, df: DataFrame, tag: str) -> DataFrame:
-        """Write ``df`` as the next version tagged ``tag`` and return it read back."""
-        versions = self._committed()
-        nxt = versions[-1][0] + 1 if versions else 0
-        return materialize(df, f"{self.root}/v={nxt:06d}_{tag}")
+    def commit(self, df: DataFrame, tag: str, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version tagged ``tag`` and return it read back.
+
+        A caller that is the only writer may give the ``version`` and so spare reading the log.
+        """
+        folder = self.log.folder()
+        written = materialize(df, folder)
+        self.log.record(self.log.next_version() if version is None else version, tag, [None], folder)
+        return written
 
     def apply(self, tag: str, update) -> DataFrame:
         """Commit ``update(current)`` unless batch ``tag`` was already applied."""
@@ -122,76 +140,53 @@ class VersionedTable:
         return self.commit(update(self.current()), tag)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this library created earlier in the same job."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 class PartitionedTable:
     """A Parquet table partitioned by a derived column, updated partition by partition.
 
-    ``part`` is a SQL expression over the table's columns giving the
-    partition (for instance the month of a day); it is stored as the hidden
-    column ``_part``. ``upsert`` reads only the partitions a batch touches,
-    merges, stages the result and replaces exactly those partitions (dynamic
-    partition overwrite), so the cost of a batch follows its size, not the
-    table's. The merge must be idempotent (for instance, keep the latest
-    version per key): a batch replayed after a failure then leaves the table
-    as it was.
+    ``part`` is a SQL expression over the table's columns giving the partition (for
+    instance the month of a day); it is stored as the hidden column ``_part``. ``upsert``
+    reads only the partitions that a batch touches and writes their new contents to a new
+    folder, which replaces them all at once when it is committed. The merge must be
+    idempotent (for instance, keep the latest version per key): a batch replayed after a
+    failure then leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str, part: str, schema: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
         self.part = part
         self.schema = schema
         self.columns = [c.strip().split(" ")[0] for c in schema.split(",")]
 
+    def _live(self, entries: list, parts: list[str] | None = None) -> DataFrame:
+        """The current rows, of the given partitions or of all."""
+        latest = {e["part"]: e["folder"] for e in entries}
+        folders: dict[str, list[str]] = {}
+        for part, folder in latest.items():
+            if parts is None or part in parts:
+                folders.setdefault(folder, []).append(part)
+        found = self.spark.createDataFrame([], self.schema)
+        for folder, own in folders.items():
+            rows = self.spark.read.schema(f"{self.schema}, _part string").parquet(folder)
+            found = found.unionByName(rows.where(F.col("_part").isin(own)).select(*self.columns))
+        return found
+
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(f"{self.schema}, _part string").parquet(self.root).select(*self.columns)
+        return self._live(self.log.entries())
 
     def upsert(self, batch: DataFrame, merge) -> DataFrame:
-        from pyspark.sql import functions as F
-
+        """Apply ``merge(current rows of the touched partitions, batch)``; the batch is read once."""
         part = F.expr(self.part).cast("string")
-        # The partitions one batch touches: months of a calendar, a bounded set.
-        touched = [r[0] for r in batch.select(part).distinct().collect()]
-        if not touched:
-            return self.read()
-        current = self.read()
-        if path_exists(self.spark, self.root):
-            current = self.spark.read.schema(f"{self.schema}, _part string").parquet(self.root).where(
-                F.col("_part").isin(touched)
-            ).select(*self.columns)
-        staging = f"{self.root}-staging/{uuid.uuid4().hex}"
-        staged = materialize(merge(current, batch).select(*self.columns).withColumn("_part", part), staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_part")
-            .parquet(self.root)
-        )
-        remove_own_folder(self.spark, staging)
+        batch = batch.persist()
+        try:
+            # The partitions one batch touches: months of a calendar or hash buckets, a bounded set.
+            touched = [r[0] for r in batch.select(part).distinct().collect()]
+            entries = self.log.entries()
+            if touched:
+                folder = self.log.folder()
+                merged = merge(self._live(entries, touched), batch).select(*self.columns)
+                merged.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
+                self.log.record(entries[-1]["version"] + 1 if entries else 0, "upsert", touched, folder)
+        finally:
+            batch.unpersist()
         return self.read()
-
-
-def commit_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` so that ``path`` appears only once the write succeeded.
-
-    The data goes to an attempt folder beside ``path`` and is then renamed
-    into place, so a job that dies mid-write leaves no half-written table at
-    ``path`` and a rerun can tell committed entries from failed attempts.
-    """
-    spark = df.sparkSession
-    parent, _, name = path.rstrip("/").rpartition("/")
-    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
-    fs, src = _fs(spark, attempt)
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.rename(src, dst):
-        raise FileExistsError(f"could not commit {path}")
-    return spark.read.schema(df.schema).parquet(path)

@@ -40,7 +40,7 @@ def streaming_word_count(spark: SparkSession, folder: str, out: str | None = Non
 
     In update mode each changed word arrives with its full current count,
     so replacing those words is idempotent. The result table is split into
-    hash buckets of the word and rewritten in place, bucket by bucket.
+    hash buckets of the word, and only touched buckets are rewritten.
     """
     result, checkpoint = _folders(spark, "streaming_word_count", out)
     lines = stream_table(spark, folder, "speech_lines", files_per_batch)
@@ -56,17 +56,17 @@ def streaming_word_count(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def hourly_word_counts_stream(
-    spark: SparkSession, folder: str, out: str | None = None, lateness: str = "90 days", files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Token counts per UTC hour of ingestion; late rows still count in their hour.
 
-    The watermark keeps each hour's state for ``lateness`` after the newest
-    ingestion time seen, so rows that arrive up to that late are counted.
+    There is no watermark: lines may arrive in any order and years late, and
+    each is counted.
     Updated (hour, word) rows replace their old values in a table split by
     the month of the hour, so a late row rewrites only its own month.
     """
     result, checkpoint = _folders(spark, "hourly_word_counts", out)
-    lines = stream_table(spark, folder, "speech_lines", files_per_batch).withWatermark("ingested_at", lateness)
+    lines = stream_table(spark, folder, "speech_lines", files_per_batch)
     words = lines.select(F.window("ingested_at", "1 hour").alias("w"), F.explode(tokens(F.col("line"))).alias("word"))
     counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "word", "n"
@@ -108,10 +108,12 @@ def streaming_integer_total(spark: SparkSession, folder: str, out: str | None =
     sink = UpsertSink(result, add, lambda s: s.createDataFrame([(0, Decimal(0))], TOTAL_SCHEMA))
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         batch.where(F.col("value").isNull()).select("line_id", F.col("pos").cast("int"), "token").write.mode("overwrite").parquet(
             f"{quarantine}/batch={batch_id}"
         )
         sink(batch, batch_id)
+        batch.unpersist()
 
     q = toks.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
@@ -142,7 +144,7 @@ def readings_stream_upsert(spark: SparkSession, folder: str, out: str | None = N
 
     A delivery replaces its key's row only if it is later (ties: larger
     reading id), so the result does not depend on arrival order. The table is
-    partitioned by day and each batch rewrites only the days it touches; the
+    partitioned by month and each batch rewrites only the months it touches; the
     merge is idempotent, so a batch replayed after a restart changes nothing.
     """
     result, checkpoint = _folders(spark, "readings_stream_upsert", out)
@@ -166,7 +168,7 @@ STATS_SCHEMA = (
 def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Per-key statistics of the latest delivery, replaced when a later delivery arrives.
 
-    The state is the statistics table itself, partitioned by day: each row
+    The state is the statistics table itself, partitioned by month: each row
     carries the version (received time, reading id) it was computed from,
     and a batch row replaces it only when newer.
     """

@@ -119,7 +119,21 @@ def test_failed_attempt_does_not_block_resume(spark):
     store = fresh_dir(spark, "t-crash")
     km.kmeans(df, store, order_by=[F.col("id")], rounds=1, width=2)
     # A write that died before committing leaves only an attempt folder behind.
-    materialize(spark.createDataFrame([(9, [0, 0])], "cluster int, centroid array<bigint>"), f"{store}/_attempts/round=2-dead")
+    materialize(spark.createDataFrame([(9, [0, 0])], "cluster int, centroid array<bigint>"), f"{store}/data/dead")
     cont = km.kmeans(df, store, order_by=[F.col("id")], rounds=2, width=2)
     assert cont.final == [(0, [6, 6]), (1, [11, 11]), (2, [20, 20]), (3, [29, 31])]
     assert cont.history().select("round").distinct().count() == 2
+
+
+@pytest.mark.parametrize("stopped", [1, 2, 3])
+def test_a_stopped_run_ends_like_an_unbroken_one(spark, stopped):
+    df = frame(spark, TWO_ROUNDS)
+    options = {"order_by": [F.col("id")], "width": 2, "track_moves": True}
+    full = km.kmeans(df, fresh_dir(spark, "full"), rounds=3, **options)
+    folder = fresh_dir(spark, "stopped")
+    km.kmeans(df, folder, rounds=stopped, **options)
+    resumed = km.kmeans(df, folder, rounds=3, **options)
+    assert resumed.final == full.final
+    columns = ["cluster", "members", "moved"]
+    assert resumed.model.select(columns).orderBy("cluster").collect() == full.model.select(columns).orderBy("cluster").collect()
+    assert resumed.labelled.select("id", "cluster").orderBy("id").collect() == full.labelled.select("id", "cluster").orderBy("id").collect()

@@ -51,7 +51,7 @@ def test_replayed_batch_is_not_counted_twice(spark):
     sink(batch, 1)
     got = {r["word"]: r["n"] for r in sink.read(spark).collect()}
     assert got == {"a": 2, "b": 4}
-    assert len(VersionedTable(spark, root)._committed()) == 2
+    assert len(VersionedTable(spark, root).tags()) == 2
 
 
 def test_upsert_keeps_latest_whatever_the_order(spark):
@@ -102,3 +102,26 @@ def test_repeated_count_merge_counts_once(spark):
     first = sorted(table.apply("from-20220101", lambda saved: text.merge_counts(saved, batch)).collect())
     again = sorted(table.apply("from-20220101", lambda saved: text.merge_counts(saved, batch)).collect())
     assert first == again == sorted([("a", 3), ("b", 1), ("c", 4)])
+
+
+def test_hourly_counts_keep_late_lines(spark):
+    # Made-up lines: each file is years older than the one before it.
+    data = fresh_dir(spark, "late-src")
+    for k, year in enumerate((2024, 2023, 2022, 2021)):
+        rows = [(k, "doc", k, dt.datetime(year, 5, 1, 10, 15), "a b a")]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{data}/speech_lines.parquet")
+    got = jobs.hourly_word_counts_stream(spark, data).collect()
+    assert sum(r["n"] for r in got) == 12
+    assert len(got) == 8
+
+
+def test_interrupted_writes_do_not_block_a_retry(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "interrupted"))
+    rows = spark.createDataFrame([("a", 1)], "word string, n long")
+    # Data that was written but never committed, as a job leaves it that dies in between.
+    rows.write.parquet(table.log.folder())
+    assert table.tags() == []
+    table.commit(rows, "first")
+    rows.write.parquet(table.log.folder())
+    assert table.current().count() == 1
+    assert table.apply("second", lambda t: t.unionAll(rows)).count() == 2
