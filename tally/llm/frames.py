@@ -7,6 +7,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.sources.storage import work_dir
+
 CHUNK_BYTES = 4_000_000
 
 
@@ -52,8 +54,5 @@ def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder; the session's setting is put into effect if it is not yet."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(work_dir(spark))
     return context.getCheckpointDir()
