@@ -153,8 +153,8 @@ class Network:
         return found
 
     def learn(self, items: np.ndarray, first: np.ndarray) -> None:
-        """One pass over the sequences, a step for each window."""
-        places, starts = laid_out(items, first)
+        """One pass over the sequences, a step for each window; few items get narrow windows."""
+        places, starts = laid_out(items, first, max(16, min(STREAMS, len(items) // (64 * WINDOW))))
         self.state = np.zeros((HIDDEN, places.shape[1]), np.float32)
         for at, start in _windows(places, starts):
             self._step(items[at], start, at >= 0)
