@@ -6,12 +6,11 @@ documents draw the same one with a probability equal to their weighted Jaccard s
 Documents that agree in all draws of a band are candidates, and candidates are compared by
 their exact weighted similarity.
 
-Equal texts are one node from the start. In a bucket of candidates, only a few pivots are
-compared with every member: first the most central one, which joins a large group of near
-copies at once, then eight more where members are still apart. Buckets of up to ``COMPLETE``
-members go on until every pair is connected or has been compared. In a larger one the work
-stays in proportion to its members: a document that is like none of the nine pivots joins
-the group through its other bands.
+Equal texts are one node from the start. Each bucket of candidates first compares its members
+with its most central one, which joins a large group of near copies at once. Where members
+are still apart, all of them are compared: a bucket is dealt to blocks, and a task takes two
+blocks. It sends back only what connects its members, so neither texts nor links grow with
+the number of pairs. Buckets of more than one block try a few more pivots before that.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm import words as W
@@ -33,9 +32,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 14, 5
 COUNTERS = 1 << 16
 RARE = 0.1
-PIVOTS = (1, 8, 64)
-COMPLETE = 64
 PART_ROWS = 250_000
+# Most members and bytes of text in a block, pivots tried by larger buckets, and shingles compared at once.
+BLOCK, BLOCK_BYTES = 1024, 8_000_000
+PIVOTS = (1, 4, 16)
+COLUMNS = 4096
 
 _random = np.random.default_rng(5)
 _DRAWS = 1 << 16
@@ -168,6 +169,77 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequencies: np.ndarray, simil
     return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(compare, "a long, b long, similar boolean")
 
 
+def connected(table: pa.Table, frequencies: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the rows (text, position) of one position with those of the other, or all if there is one.
+
+    Returns pairs of row numbers that connect all rows which similar pairs connect, less than one for each row.
+    """
+    shingles, count, row = _counted(table["text"])
+    weights = frequencies[_counter(shingles)]
+    total = np.bincount(row, count * weights, minlength=table.num_rows)
+    # A shingle that comes c times is c items, so the smaller of two counts is the number of items in common.
+    copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    shingles, weights, row = (np.repeat(x, count) for x in (shingles, weights, row))
+    _, item, texts = np.unique(W.mixed(shingles + copy.astype(np.uint64)), return_inverse=True, return_counts=True)
+    common = np.cumsum(texts > 1) - 1
+    kept = texts[item] > 1
+    item, weights, row = common[item[kept]], weights[kept], row[kept]
+    order = np.argsort(item, kind="stable")
+    item, weights, row = item[order], weights[order], row[order]
+
+    position = table["position"].to_numpy()
+    left, right = np.flatnonzero(position == position.min()), np.flatnonzero(position == position.max())
+    both = np.zeros((len(left), len(right)))
+    for low in range(0, int(item[-1]) + 1 if len(item) else 0, COLUMNS):
+        part = slice(*np.searchsorted(item, [low, low + COLUMNS]))
+        has = np.zeros((table.num_rows, COLUMNS))
+        has[row[part], item[part] - low] = np.sqrt(weights[part])
+        both += has[left] @ has[right].T
+    alike = both >= similarity * (total[left][:, None] + total[right] - both) - 1e-9
+
+    group, before = np.arange(table.num_rows), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        group[left] = np.minimum(group[left], np.where(alike, group[right], table.num_rows).min(axis=1))
+        group[right] = np.minimum(group[right], np.where(alike, group[left][:, None], table.num_rows).min(axis=0))
+    rows = np.flatnonzero(group != np.arange(table.num_rows))
+    return rows, group[rows]
+
+
+def _compared_in_blocks(members: DataFrame, texts: DataFrame, frequencies: np.ndarray, similarity: float) -> DataFrame:
+    """What connects members (node, bucket, label, size) of a bucket, as pairs (a, b).
+
+    Members of the bucket's largest group are connected already. They get blocks of their own,
+    which meet the blocks of all others but not each other.
+    """
+
+    def blocks(n: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.expr(n) / BLOCK, F.expr(size) / BLOCK_BYTES)).cast("int")
+
+    groups = members.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    main = groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "size", "label")).alias("main"))
+    one = blocks("n", "size") == 1
+    dealt = main.select(
+        "bucket",
+        F.when(~one, F.col("main.label")).alias("main"),
+        F.when(one, 1).otherwise(blocks("n - main.n", "size - main.size")).alias("others"),
+        F.when(one, 0).otherwise(blocks("main.n", "main.size")).alias("mains"),
+    )
+    inside = F.col("label").eqNullSafe(F.col("main"))
+    place = F.pmod(F.xxhash64("node", F.lit("block")), F.when(inside, F.col("mains")).otherwise(F.col("others"))).cast("int")
+    placed = members.join(dealt, "bucket").withColumn("position", F.when(inside, F.col("others")).otherwise(0) + place)
+    meets = F.sequence(F.lit(0), F.col("others") + F.when(inside, 0).otherwise(F.col("mains")) - 1)
+    tasks = placed.select("node", "bucket", "position", F.explode(meets).alias("other")).select(
+        "node", "bucket", "position", F.least("position", "other").alias("low"), F.greatest("position", "other").alias("high")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b = connected(table, frequencies, similarity)
+        return pa.table({"a": table["node"].take(pa.array(a)), "b": table["node"].take(pa.array(b))})
+
+    return tasks.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """Add ``class_id``, the smallest id among a document's near duplicates, and ``stays``.
 
@@ -193,36 +265,32 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     crowded = members.join(shared, "bucket")
     central = crowded.groupBy("node").agg(F.sum("n").alias("central"))
-    left = checkpointed(crowded.select("node", "weight", "bucket", F.col("node").alias("label")).join(central, "node"), parts)
+    left = checkpointed(crowded.join(central, "node").withColumn("label", F.col("node")), parts)
     wanted = left.select("node").distinct()
     texts = checkpointed(named.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
 
-    compared = None
-    rounds = 0
-    while not left.isEmpty():
-        pivots = PIVOTS[min(rounds, len(PIVOTS) - 1)]
-        rounds += 1
-        part = F.pmod(F.xxhash64("node", F.lit(rounds)), F.lit(pivots))
-        best = left.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "node", "weight", "label")).alias("pivot"))
-        chosen = checkpointed(best.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.weight").alias("pivot_weight"), F.col("pivot.label").alias("pivot_label")), parts)
-        alike = F.least("weight", "pivot_weight") >= similarity * F.greatest("weight", "pivot_weight")
+    for number, pivots in enumerate(PIVOTS):
+        trying = left.filter(F.col("n") > BLOCK) if number else left
+        if trying.isEmpty():
+            break
+        trying = trying.withColumn("part", F.pmod(F.xxhash64("node", F.lit(number)), F.lit(pivots)))
+        best = F.max(F.struct("central", "node", "weight", "label")).alias("pivot")
+        chosen = trying.groupBy("bucket", "part").agg(best)
+        alike = F.least("weight", "pivot.weight") >= similarity * F.greatest("weight", "pivot.weight")
         pairs = (
-            left.join(chosen, "bucket")
-            .filter((F.col("label") != F.col("pivot_label")) & alike)
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            trying.join(chosen, ["bucket", "part"])
+            .filter((F.col("label") != F.col("pivot.label")) & alike)
+            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
             .distinct()
         )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        results = checkpointed(_verified(pairs, texts, frequencies, similarity))
-        labels = merged(labels, results.filter("similar").select("a", "b"), parts)
-        compared = results.select("a", "b") if compared is None else compared.unionAll(results.select("a", "b"))
-        # A pivot has met its whole bucket. What is left matters where groups are still apart.
-        met = chosen.select("bucket", F.col("pivot").alias("node"))
-        rest = left.drop("label").join(met, ["bucket", "node"], "left_anti").join(labels, "node")
-        apart = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-        apart = apart.filter((F.col("low") < F.col("high")) & ((F.col("n") <= COMPLETE) | F.lit(rounds == 1)))
-        left = checkpointed(rest.join(apart, "bucket", "left_semi").select("node", "weight", "bucket", "label", "central"), parts)
+        links = checkpointed(_verified(pairs, texts, frequencies, similarity).filter("similar").select("a", "b"), parts)
+        labels = merged(labels, links, parts)
+        now = left.drop("label", "n").join(labels, "node")
+        apart = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+        left = checkpointed(now.join(apart.filter("low < high").select("bucket", "n"), "bucket"), parts)
+    sized = left.join(texts.select("node", F.octet_length("text").alias("size")), "node")
+    links = _compared_in_blocks(sized.filter("n > 2"), texts, frequencies, similarity)
+    labels = merged(labels, checkpointed(links.distinct(), parts), parts)
 
     members = nodes.join(labels, "node")
     first = F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,31 @@ def test_near_duplicates(docs):
     assert ids == Counter([i for i in classes if i not in (6, 7, 9, 10, 11, 12)] + [None])
 
 
+@pytest.mark.parametrize("block", [1024, 6])
+def test_loose_groups_lose_no_link(spark, monkeypatch, block):
+    """Copies with 0 to 15 changed words each: some are alike, many are not, and no text stands for all."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    base, texts = words(3, 200), []
+    for k in range(60):
+        changed = {(k * 37 + j * 53) % 200 for j in range(k % 16)}
+        texts.append(" ".join(f"x{k}y{i}" if i in changed else w for i, w in enumerate(base)))
+    shingles = [Counter(zip(*(WORD.findall(t)[i:] for i in range(5)))) for t in texts]
+    weigh = near_duplicates.inverse_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    keys = [near_duplicates._counted(pa.array([t])) for t in texts]
+    weights = [dict(zip(k.tolist(), weigh[near_duplicates._counter(k)] * n)) for k, n, _ in keys]
+    assert [len(w) for w in weights] == [len(s) for s in shingles]
+    group = list(range(60))
+    for a, b in combinations(range(60), 2):
+        both = sum(min(w, weights[b].get(k, 0)) for k, w in weights[a].items())
+        if both >= 0.8 * (sum(weights[a].values()) + sum(weights[b].values()) - both):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 60
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(table).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
+
+
 def test_quality_counts_and_verdict(docs, spark):
     for r, (_, text, *_) in zip(quality.clean_lines(docs.coalesce(1)).collect(), documents()):
         w = WORD.findall(text or "")
