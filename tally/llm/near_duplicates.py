@@ -283,7 +283,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
             .distinct()
         )
-        links = checkpointed(_verified(pairs, texts, frequencies, similarity).filter("similar").select("a", "b"), parts)
+        links = checkpointed(_verified(pairs, texts, frequencies, similarity).filter("similar").select("a", "b"))
         labels = merged(labels, links, parts)
         now = left.drop("label", "n").join(labels, "node")
         apart = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
