@@ -161,7 +161,7 @@ def _learnt(docs: DataFrame, lexicon: Lexicon, start: np.ndarray) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = G.Network(start), 0
         for batch in batches:
-            for part in W.slices(batch, "text"):
+            for part in W.slices(batch, "text", 4_000_000):
                 keys, first = tokens(part["text"])
                 network.learn(lexicon.items_of(keys), first)
                 seen += len(keys)

@@ -34,9 +34,9 @@ COUNTERS = 1 << 16
 RARE = 0.1
 PART_ROWS = 250_000
 # Most members and bytes of text in a block, pivots tried by larger buckets, and shingles compared at once.
-BLOCK, BLOCK_BYTES = 1024, 8_000_000
+BLOCK, BLOCK_BYTES = 1024, 2_000_000
 PIVOTS = (1, 4, 16)
-COLUMNS = 4096
+COLUMNS = 1024
 
 _random = np.random.default_rng(5)
 _DRAWS = 1 << 16
@@ -160,7 +160,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequencies: np.ndarray, simil
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.slices(batch, "text_a", 2_000_000):
+            for part in W.slices(batch, "text_a", 500_000):
                 alike = similarities(part["text_a"], part["text_b"], frequencies) >= similarity
                 yield pa.RecordBatch.from_pydict({"a": part["a"], "b": part["b"], "similar": pa.array(alike)})
 

@@ -119,7 +119,7 @@ def window_keys(words: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000):
+def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 1_000_000):
     """Cut a batch into runs of rows with about ``most`` bytes of text; a longer text stands alone."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)) if batch.num_rows else []
     at = 0
