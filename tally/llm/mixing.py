@@ -4,24 +4,28 @@ Each source is cut into blocks of equal size, and a schedule says which source f
 slot of the mixture. A source with weight w may put its block i no earlier than slot
 floor(i / w) and must have put it before slot ceil((i + 1) / w); the slot goes to the released
 block with the earliest deadline. Every source then stays within one block of its share
-after any number of slots. With whole weights the schedule repeats after their sum, so only
-one period is worked out, and Spark places all documents by it.
+after any number of slots. The slots are worked out one after another for the whole mixture,
+from the exact weights, and Spark places all documents by them.
 
 No document is lost: the mixture lasts until every source has been used in full, and sources
-that are short of their share start over.
+that are short of their share start over. A very small weight can therefore make a long mixture:
+the first block of its source may have to wait for about 1 / w slots.
 """
 
 from __future__ import annotations
 
 import heapq
-from math import ceil
+from array import array
+from fractions import Fraction
+from math import ceil, lcm
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.frames import unused, without
 
-PERIOD = 1_000
 BLOCK_BYTES = 65_536
 TEMPER = 0.7
 BUCKET_ROWS = 500
@@ -32,34 +36,38 @@ def tempered(sizes: dict[str, int], power: float = TEMPER) -> dict[str, float]:
     return {source: max(size, 1) ** power for source, size in sizes.items()}
 
 
-def whole_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in a period: at least one, and ``period`` together."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources do not fit a period of {period} slots")
-    total, free = sum(weights.values()), period - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in by_rest[: period - sum(slots.values())]:
-        slots[source] += 1
-    return slots
-
-
-def schedule(slots: dict[str, int]) -> list[str]:
-    """The source of each slot of a period, by release times and earliest deadlines."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in sorted(slots)]
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+def schedule(weights: list[float], blocks: list[int]) -> np.ndarray:
+    """The source of each slot, by number, until every source has had its ``blocks``.
+
+    Release times and deadlines are exact, however small or uneven the weights are.
+    """
+    if not all(0 < w < float("inf") for w in weights):
+        raise ValueError("weights must be positive and finite")
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    shares = [int(w * scale) for w in exact]
+    total = sum(shares)
+    waiting = [(0, s, 0) for s in range(len(shares))]
+    ready: list[tuple[int, int, int]] = []
+    order, unfinished = array("i"), len(shares)
+    while unfinished:
+        while waiting and waiting[0][0] <= len(order):
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // slots[source]), source, block))
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[source]), source, block))
         _, source, block = heapq.heappop(ready)
         order.append(source)
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
-    return order
+        unfinished -= block + 1 == blocks[source]
+        heapq.heappush(waiting, ((block + 1) * total // shares[source], source, block + 1))
+    return np.array(order, np.int64)
+
+
+def _uses(order: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    """Every use of a block: its number among the blocks of all sources, the pass and the slot."""
+    slot = np.argsort(order, kind="stable")
+    source, count = order[slot], np.bincount(order, minlength=len(blocks))
+    turn = np.arange(len(order)) - (np.cumsum(count) - count)[source]
+    number = (np.cumsum(blocks) - blocks)[source] + turn % blocks[source]
+    return pa.table({"number": number, "pass": turn // blocks[source], "slot": slot})
 
 
 def mix(
@@ -69,34 +77,29 @@ def mix(
 
     Reading by ``slot``, then ``at``, gives the mixture. A row comes once for each ``pass`` over
     its source, counted from 0. ``size`` is a row's size; a block holds the rows that start
-    in it. ``weights`` has a target for each source (by default its tempered size); a source
-    without one is an error. A null source counts as the source "", a null size as 0. The
-    order within a source is random but fixed by the rows. Input columns of the three names
-    are replaced.
+    in it. ``weights`` has a positive target for each source; a source without one is an error.
+    By default it is the tempered size; a source smaller than a block then counts as one, so
+    that it does not make the mixture longer. A null source counts as the source "", a null size
+    as 0. The order within a source is random but fixed by the rows. Input columns of the three
+    names are replaced.
     """
     docs = without(docs, "slot", "at", "pass")
-    name, length, bucket, ahead = (unused(docs, c) for c in ("name", "length", "bucket", "ahead"))
+    name, length, bucket, ahead, final, first = (unused(docs, c) for c in ("name", "length", "bucket", "ahead", "final", "first"))
     own = [f"`{c}`" for c in docs.columns]
     sized = docs.withColumn(name, F.coalesce(F.col(source), F.lit(""))).withColumn(length, F.coalesce(F.col(size), F.lit(0)).cast("long"))
-    sizes = {r[0]: (r[1], r[2]) for r in sized.groupBy(name).agg(F.sum(length), F.count("*")).limit(PERIOD + 1).collect()}
+    sizes = {r[0]: (r[1], r[2]) for r in sized.groupBy(name).agg(F.sum(length), F.count("*")).collect()}
     if not sizes:
         return docs.select(*own, F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("pass"))
-    weights = tempered({s: n for s, (n, _) in sizes.items()}) if weights is None else {s: weights[s] for s in sizes}
-    slots = whole_weights(weights)
-    places: dict[str, list[int]] = {s: [] for s in slots}
-    for slot, chosen in enumerate(schedule(slots)):
-        places[chosen].append(slot)
-    blocks = {s: max(1, ceil(n / block)) for s, (n, _) in sizes.items()}
-
-    def slot_of(s: str, k: int) -> int:
-        return k // slots[s] * PERIOD + places[s][k % slots[s]]
-
-    last = max(slot_of(s, blocks[s] - 1) for s in slots)
-    used = {s: last // PERIOD * slots[s] + sum(p <= last % PERIOD for p in places[s]) for s in slots}
+    if weights is None:
+        weights = tempered({s: max(n, block) for s, (n, _) in sizes.items()})
+    names = sorted(sizes)
+    blocks = np.array([max(1, ceil(sizes[s][0] / block)) for s in names])
+    uses = _uses(schedule([weights[s] for s in names], blocks.tolist()), blocks)
 
     spark = docs.sparkSession
-    rows = [(s, ceil(sizes[s][1] / BUCKET_ROWS), blocks[s], used[s], slots[s], places[s]) for s in slots]
-    plan = spark.createDataFrame(rows, f"`{name}` string, buckets long, blocks long, used long, share int, places array<int>")
+    ends = np.cumsum(blocks)
+    rows = [(s, ceil(sizes[s][1] / BUCKET_ROWS), a, b - 1) for s, a, b in zip(names, (ends - blocks).tolist(), ends.tolist())]
+    plan = spark.createDataFrame(rows, f"`{name}` string, buckets long, `{first}` long, `{final}` long")
 
     # Bytes ahead of a row in its source: those of earlier buckets, then of earlier rows in its own.
     buckets = F.broadcast(plan.select(name, F.col("buckets").alias(ahead)))
@@ -107,8 +110,7 @@ def mix(
     within = Window.partitionBy(name, bucket).orderBy(F.xxhash64(*own, F.lit(1))).rowsBetween(Window.unboundedPreceding, 0)
     ordered = dealt.withColumn("at", F.sum(length).over(within) - F.col(length)).join(sums, [name, bucket])
     ordered = ordered.withColumn("at", F.col("at") + F.col(ahead)).join(F.broadcast(plan.drop("buckets")), name)
-    placed = ordered.withColumn(ahead, F.least(F.floor(F.col("at") / block), F.col("blocks") - 1))
-    passes = F.expr(f"sequence(0L, (used - 1 - `{ahead}`) div blocks)")
-    every = placed.withColumn("pass", F.explode(passes)).withColumn(length, F.col(ahead) + F.col("pass") * F.col("blocks"))
-    slot = F.expr(f"`{length}` div share * {PERIOD} + places[cast(`{length}` % share as int)]")
-    return every.select(*own, slot.alias("slot"), "at", "pass")
+    number = F.least(F.col(first) + F.floor(F.col("at") / block), F.col(final))
+    placed = ordered.withColumn(ahead, number).select(*own, "at", ahead)
+    uses = spark.createDataFrame(uses).withColumnRenamed("number", ahead)
+    return placed.join(F.broadcast(uses), ahead).select(*own, "slot", "at", "pass")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -118,12 +119,24 @@ def test_shards_are_even_and_gapless(docs, spark):
     assert shards.shard(docs.limit(0), 5).count() == 0
 
 
-def test_schedule_stays_within_a_block():
-    slots = mixing.whole_weights({"a": 5.0, "b": 3.0, "c": 1.2, "d": 0.01})
-    seen, period = Counter(), sum(slots.values())
-    for time, source in enumerate(mixing.schedule(slots) * 2, 1):
-        seen[source] += 1
-        assert all(abs(seen[s] - time * slots[s] / period) < 1 for s in slots)
+@pytest.mark.parametrize(
+    "weights",
+    [[5.0, 3.0, 1.2, 0.01], [0.5] + [0.5 / 499] * 499, [0.9999, 0.0001], [1 / 3, *(0.1 + k / 97 for k in range(19))], [1.0] * 1500],
+)
+def test_schedule_stays_within_a_block_of_the_weights(weights):
+    order = mixing.schedule(weights, [1 + int(20_000 * weights[0] / sum(weights)), *[1] * (len(weights) - 1)])
+    assert len(order) >= 18_000
+    times = np.arange(1, len(order) + 1)
+    for source, weight in enumerate(weights[:40]):
+        assert np.abs(np.cumsum(order == source) - times * weight / sum(weights)).max() < 1 + 1e-6
+
+
+def test_mixture_follows_its_weights(spark):
+    docs = spark.range(6000).selectExpr("id", "if(id < 3000, 'big', concat('s', id % 300)) as source", "10 as size")
+    weights = {"big": 0.5} | {f"s{k}": 0.5 / 300 for k in range(300)}
+    slots = mixing.mix(docs, weights, block=10).select("source", "slot").distinct().orderBy("slot").toPandas()
+    assert slots["slot"].tolist() == list(range(len(slots))) and len(slots) >= 5990
+    assert all(abs((slots["source"] == s).sum() - w * len(slots)) <= 1 for s, w in weights.items())
 
 
 def test_mixture_keeps_every_document(docs):
