@@ -2,9 +2,11 @@
 
 Each line is judged by itself. It is removed if most of it is not prose: words that are
 bare separators (a navigation bar), words that end in piled-up marks, or one word said
-over and over; if it is a short fragment without closing punctuation; or if it holds a
-boilerplate phrase. A document that loses too many of its words this way is rejected, as
-is one that is very short or mostly repeats itself.
+over and over; if it is a short fragment without closing punctuation; or if boilerplate
+phrases make up a good part of it. Of a longer line only the sentences are removed of which
+they do, so an article written as one line may mention such a phrase. A document that loses
+too many of its words this way is rejected, as is one that is very short or mostly repeats
+itself.
 """
 
 from __future__ import annotations
@@ -29,12 +31,16 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
 MAX_BAD_PERCENT = 30
+MIN_BOILERPLATE_PERCENT = 10
 SHORT_LINE = 5
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _PILED = np.isin(np.arange(256), np.frombuffer(b"!?#*$%&+=~^_", np.uint8))
 _CLOSING = np.isin(np.arange(256), np.frombuffer(b".!?:;\"')]}", np.uint8)) | (np.arange(256) >= 0x80)
 _BARE = np.isin(np.arange(256), np.frombuffer(b"|<>/\\-+*#=~_.:", np.uint8))
+_PHRASE = re.compile(BOILERPLATE, re.IGNORECASE)
+_WORD = re.compile(r"[^ \t-\r]+")
+_SENTENCE = re.compile(r".*?[.!?][\"')\]]*[ \t-\r]+|.+", re.DOTALL)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
 VERDICTS = ("base_failed", "kept")
@@ -75,6 +81,12 @@ def _bad_lines(words: W.Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return line, np.repeat(fails, size)
 
 
+def _is_boilerplate(text: str) -> bool:
+    """Whether boilerplate phrases make up a good part of the text's characters, blanks aside."""
+    phrases = sum(len(w) for m in _PHRASE.finditer(text) for w in m.group().split())
+    return phrases > 0 and 100 * phrases >= MIN_BOILERPLATE_PERCENT * sum(map(len, _WORD.findall(text)))
+
+
 def _judge(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array]:
     words = W.split(batch[text])
     keys, data, first = words.keys(), words.data, words.first
@@ -87,7 +99,6 @@ def _judge(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array]:
     texts = batch[text].to_pylist()
     blank = "".join(map(chr, np.flatnonzero(W.SPACE)))
     duplicates = np.zeros(len(texts), np.int64)
-    boilerplate = re.compile(BOILERPLATE, re.IGNORECASE)
     suspects = pc.match_substring_regex(batch[text], BOILERPLATE, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False)
     lines_before = np.concatenate([[0], np.cumsum(data == 0x0A)])[words.offsets[:-1]] + np.arange(len(texts))
     failing = np.zeros(len(texts), bool)
@@ -101,9 +112,25 @@ def _judge(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array]:
         if suspects[t] or failing[t]:
             a, b = first[t], first[t + 1]
             own = line[a:b] - lines_before[t]
-            found = [k for k, x in enumerate(lines) if suspects[t] and boilerplate.search(x)]
-            fails[a:b] |= np.isin(own, found)
             gone = set(own[fails[a:b]].tolist())
+            found = [k for k, x in enumerate(lines) if suspects[t] and k not in gone and _PHRASE.search(x)]
+            for k in found:
+                at, end = a + np.searchsorted(own, [k, k + 1])
+                if _is_boilerplate(lines[k]):
+                    fails[at:end] = True
+                    gone.add(k)
+                    continue
+                staying = []
+                for sentence in _SENTENCE.findall(lines[k]):
+                    end = at + len(_WORD.findall(sentence))
+                    if _is_boilerplate(sentence):
+                        fails[at:end] = True
+                    else:
+                        staying.append(sentence)
+                    at = end
+                if fails[end - 1]:
+                    staying[-1] = staying[-1].rstrip(blank)
+                lines[k] = "".join(staying)
             texts[t] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
     lost = _sums(fails, first)
     failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n)
@@ -116,11 +143,11 @@ def _judge(batch: pa.RecordBatch, text: str) -> dict[str, pa.Array]:
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Remove the lines that fail and judge each document by what it loses.
+    """Remove the lines and sentences that fail and judge each document by what it loses.
 
     Returns every row of ``docs`` with the cleaned ``text``, six counts taken on the text as
     given (words, code points in words, symbols, lines equal to an earlier one, words in
-    repeated three-word windows, words lost with removed lines), ``base_failed`` (under 50
+    repeated three-word windows, words removed), ``base_failed`` (under 50
     words, or over half of them repeated) and ``kept``. Input columns of these names are
     replaced. A null text has no words, stays null and is not kept; blank lines never fail.
     """

@@ -109,6 +109,19 @@ def test_quality_counts_and_verdict(docs, spark):
     assert not quality.clean_lines(spark.createDataFrame([(bar,)], "text string")).first().kept
 
 
+def test_long_lines_may_mention_boilerplate(spark):
+    # Made-up articles of one line.
+    start, end, other = (" ".join(words(k, 60)) for k in (5, 6, 8))
+    mention = f"{start} and the new privacy policy {end}."
+    notice = f"{start}. {end}. All rights reserved."
+    middle = f"{start}.  Click here to read more! {end}."
+    rows = [(0, mention), (1, notice), (2, middle), (3, f"{other}.\nRead our terms of use and privacy policy.\n{mention}")]
+    found = quality.clean_lines(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert all(r.kept for r in found)
+    assert [r.n_lost_words for r in found] == [0, 3, 5, 8]
+    assert [r.text for r in found] == [mention, f"{start}. {end}.", f"{start}.  {end}.", f"{other}.\n{mention}"]
+
+
 def test_shards_are_even_and_gapless(docs, spark):
     many = spark.range(900).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text', repeat(cast(id as string), 20)) as text")
     placed = shards.shard(many, 8).toPandas()
