@@ -1,12 +1,12 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 Every language has a Bloom filter of the letter n-grams that are common in its documents.
-The filters are stored bit-sliced: one machine word per filter position holds that position's
-bit for each language, so the words at an n-gram's positions, combined by AND, name all
-languages that contain it. A text is scored by how many of its n-grams each language has,
+The filters are stored bit-sliced: for every 64 languages, one machine word per filter position
+holds that position's bit for each of them, so the words at an n-gram's positions, combined by
+AND, name all languages that contain it. A text is scored by how many of its n-grams each language has,
 less what the filter's known rate of false positives would give by chance.
 
-Learning counts n-grams over all labelled documents. What it keeps has a fixed size.
+Learning counts n-grams over all labelled documents. What it keeps grows with the languages only.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ COUNTERS = 1 << 17
 POSITIONS = 1 << 20
 HASHES = 2
 COMMON = 0.01
-MOST_LANGUAGES = 64
+WORD_BITS = 64
 
 # Bytes as they count in an n-gram: small ASCII letters, one blank for anything else in ASCII.
 _LETTER = np.array([c if c >= 0x80 or chr(c).islower() else ord(chr(c).lower()) if chr(c).isupper() else 0x20 for c in range(256)], np.uint64)
@@ -55,17 +55,17 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Filters:
-    """Bit-sliced Bloom filters: ``words[p]`` has bit l set if language l has position p."""
+    """Bit-sliced Bloom filters: language l has position p if ``words[l // 64, p]`` has bit l % 64 set."""
 
     languages: list[str]
     words: np.ndarray
 
     @classmethod
     def of(cls, languages: list[str], grams: list[np.ndarray]) -> Filters:
-        words = np.zeros(POSITIONS, np.uint64)
+        words = np.zeros((-(-len(languages) // WORD_BITS), POSITIONS), np.uint64)
         for k, own in enumerate(grams):
             for place in cls.positions(own):
-                words[place] |= np.uint64(1 << k)
+                words[k // WORD_BITS, place] |= np.uint64(1 << k % WORD_BITS)
         return cls(languages, words)
 
     @staticmethod
@@ -75,21 +75,22 @@ class Filters:
 
     def false_rate(self) -> np.ndarray:
         """How often each filter holds an n-gram that was never put in."""
-        return np.array([np.mean(self.words >> np.uint64(k) & np.uint64(1)) for k in range(len(self.languages))]) ** HASHES
+        places = [divmod(k, WORD_BITS) for k in range(len(self.languages))]
+        return np.array([np.mean(self.words[row] >> np.uint64(bit) & np.uint64(1)) for row, bit in places]) ** HASHES
 
     def table(self) -> np.ndarray:
-        """For each n-gram number the languages that have it."""
+        """For every 64 languages, and each n-gram number, those that have it."""
         first, *rest = self.positions(np.arange(COUNTERS))
-        found = self.words[first]
+        found = self.words[:, first]
         for place in rest:
-            found = found & self.words[place]
+            found = found & self.words[:, place]
         return found
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", common: float = COMMON) -> Filters:
     """Filters of the n-grams that at least a share ``common`` of a language's documents have.
 
-    Uses every row whose text and language are not null. At most 64 languages.
+    Uses every row whose text and language are not null.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +114,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", common: float
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sizes = F.broadcast(counts.filter(F.col("gram") == COUNTERS).select("lang", F.col("n").alias("docs")))
     kept = counts.join(sizes, "lang").filter((F.col("n") >= common * F.col("docs")) & (F.col("gram") < COUNTERS))
-    rows = kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
-    if len(rows) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    rows = kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).orderBy("lang").collect()
     return Filters.of([r["lang"] for r in rows], [np.array(r["grams"], np.int64) for r in rows])
 
 
@@ -134,10 +133,12 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
         for batch in batches:
             for part in slices(batch, text):
                 gram, doc = _grams(part[text])
-                found, n = table[gram], np.bincount(doc, minlength=part.num_rows)
+                n = np.bincount(doc, minlength=part.num_rows)
                 share = np.zeros((part.num_rows, len(chance) + 1))
                 for k, rate in enumerate(chance):
-                    hits = np.bincount(doc[(found >> np.uint64(k) & np.uint64(1)).astype(bool)], minlength=part.num_rows)
+                    if k % WORD_BITS == 0:
+                        having = table[k // WORD_BITS][gram]
+                    hits = np.bincount(doc[(having >> np.uint64(k % WORD_BITS) & np.uint64(1)).astype(bool)], minlength=part.num_rows)
                     share[:, k] = np.clip((hits / np.maximum(n, 1) - rate) / (1 - rate), 0, 1)
                 lettered = pc.match_substring_regex(part[text], r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
                 best = np.where(lettered & (len(chance) > 0), share[:, : max(1, len(chance))].argmax(axis=1), len(chance))

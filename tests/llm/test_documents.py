@@ -174,6 +174,21 @@ def test_languages_are_told_apart(spark):
     assert {(r.lang_pred, r.score) for r in none.collect()} == {("und", 0.0)}
 
 
+def test_many_languages_are_told_apart(spark):
+    # Made-up languages, each with syllables of its own.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def text(lang, k):
+        own = [letters[lang % 26] + letters[(lang // 26 * 7 + j * 3) % 26] + letters[(lang * 5 + j) % 26] for j in range(4)]
+        return " ".join(own[(k + i) % 4] + own[(k * i + 1) % 4] for i in range(40))
+
+    rows = [(k, text(lang, k), f"l{lang:03}") for lang in range(130) for k in range(4)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string").coalesce(2)
+    filters = languages.learn(table.filter("doc_id < 3"))
+    assert len(filters.languages) == 130
+    assert all(r.lang == r.lang_pred for r in languages.identify(table.filter("doc_id = 3"), filters).collect())
+
+
 def test_language_model_beats_word_counts(docs, spark):
     rows = [(k, " ".join(["a b c d" if (k + i) % 2 else "e f g h" for i in range(20)])) for k in range(1000)]
     table = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1).withColumn("learns", F.col("doc_id") % 5 > 0)
