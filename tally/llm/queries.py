@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language_model, languages, mixing, near_duplicates, passages, quality, shards, tokens, vectors
+from tally.llm import language_model, languages, mixing, near_duplicates, passages, phrases, quality, shards, tokens, vectors
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
@@ -94,3 +94,8 @@ def token_digests(decoded: DataFrame) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of up to four words of each language."""
+    return phrases.collocations(_documents(spark, folder, "lang"))
