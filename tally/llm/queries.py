@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language_model, languages, mixing, near_duplicates, passages, phrases, quality, shards, tokens, vectors
+from tally.llm import language_model, languages, mixing, near_duplicates, passages, phrases, quality, shards, tokens, vectors, whitening
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
@@ -99,3 +99,8 @@ def token_digests(decoded: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best phrases of up to four words of each language."""
     return phrases.collocations(_documents(spark, folder, "lang"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 16 leading components of the distinct vectors, at unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))

@@ -135,8 +135,9 @@ class SlicedIndex:
         return self.ids[found][best], scores[best]
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks()
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix with a row for each."""
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return flat.flatten().to_numpy().reshape(len(flat), -1)
 
 
@@ -144,8 +145,8 @@ def _searcher(k: int):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if vectors.num_rows and queries.num_rows and len(vectors["vector"][0]):
-            index = SlicedIndex(vectors["id"].to_numpy(), _matrix(vectors["vector"]))
-            for own, query in zip(queries["id"].to_pylist(), _matrix(queries["vector"])):
+            index = SlicedIndex(vectors["id"].to_numpy(), matrix(vectors["vector"]))
+            for own, query in zip(queries["id"].to_pylist(), matrix(queries["vector"])):
                 ids, scores = index.search(own, query, k)
                 found.append((np.full(len(ids), own), ids, scores))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
