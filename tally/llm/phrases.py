@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm import words as W
 from tally.sources.storage import fresh_dir
 
 LONGEST = 4
@@ -84,25 +85,6 @@ def split_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return places, pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
 
-def _parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """A batch in slices of at most about ``size`` bytes; a longer text is cut where pieces end."""
-    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-    at = 0
-    while at < batch.num_rows:
-        before = int(ends[at - 1]) if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
-        if ends[to - 1] - before <= size:
-            yield batch.slice(at, to - at)
-        else:
-            text, begin = batch["text"][at].as_buffer().to_pybytes(), 0
-            while begin < len(text):
-                found = _PIECE_END.search(text, begin + size)
-                end = found.end() if found else len(text)
-                yield pa.record_batch({"lang": batch["lang"].slice(at, 1), "text": pa.array([text[begin:end]], pa.string())})
-                begin = end
-        at = to
-
-
 def _scanner(size: int):
     """A function that cuts a partition's texts (lang, text) into blocks of one language each."""
 
@@ -119,7 +101,7 @@ def _scanner(size: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         waiting, held = [], 0
-        for part in (p for batch in batches for p in _parts(batch, size)):
+        for part in (p for batch in batches for p in W.parts(batch, "text", size, _PIECE_END)):
             waiting.append(part)
             held += part["text"].nbytes
             if held >= size:

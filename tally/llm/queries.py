@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import language_model, languages, mixing, near_duplicates, passages, phrases, quality, shards, tokens, vectors, whitening
+from tally.llm import language_model, languages, mixing, near_duplicates, passages, phrases, quality, quality_votes, shards, tokens, vectors, whitening
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
@@ -104,3 +104,11 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector on the 16 leading components of the distinct vectors, at unit variance."""
     return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learnt from the labels of four fifths of them."""
+    docs = _documents(spark, folder).withColumn("held_out", fold(5) == 0)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = quality_votes.learn(docs.filter(~F.col("held_out")), labels)
+    return quality_votes.score(docs, model).select("doc_id", "held_out", "score", "predicted")

@@ -7,6 +7,8 @@ texts of an Arrow column can be split without decoding them.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+_GAP = re.compile(rb"[ \t-\r]")
+
 _random = np.random.default_rng(20250101)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[SPACE] = 0
@@ -29,6 +33,14 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+def run_keys(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes; ``first`` says where the runs begin."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(data)) - np.repeat(first, np.diff(first, append=len(data)))
+    return mixed(np.add.reduceat(_BYTE[data] * _PLACE[place & 0xFFFF], first))
+
+
 @dataclass
 class Words:
     """Words of a batch of texts.
@@ -130,6 +142,29 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 1_000_000)
         at = end
 
 
+def parts(batch: pa.RecordBatch, column: str, most: int = 1_000_000, end: re.Pattern = _GAP) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts with at most about ``most`` bytes of text.
+
+    A longer text is cut into rows of its own, each up to the first match of ``end`` after ``most`` bytes.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)) if batch.num_rows else []
+    place = batch.schema.get_field_index(column)
+    at = 0
+    while at < batch.num_rows:
+        before = int(ends[at - 1]) if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
+        if ends[to - 1] - before <= most:
+            yield batch.slice(at, to - at)
+        else:
+            row, text, begin = batch.slice(at, 1), batch[column][at].as_buffer().to_pybytes(), 0
+            while begin < len(text):
+                found = end.search(text, begin + most)
+                stop = found.end() if found else len(text)
+                yield row.set_column(place, column, pa.array([text[begin:stop]], pa.string()))
+                begin = stop
+        at = to
+
+
 def slots(keys: np.ndarray, n: int) -> np.ndarray:
     """The slot, 0 to n - 1, of each key; it never falls from one key to a larger one."""
     return ((keys >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
