@@ -7,26 +7,31 @@ in all but one word each. Groups of equal occurrences are counted over the whole
 only occurrences of frequent groups (a semi-join) go on to the next length.
 
 A row of the saved relation is a block: the occurrences of some megabytes of text of one
-language, so that the merge needs no shuffle. Beside the blocks, the same table has a row for
-each distinct phrase of a block with its local count; only these rows are exchanged. Phrases
-are known by numbers given to the frequent ones of the length before, never by hashes, so all
-counts are exact.
+language, so that the merge needs no shuffle. To count groups, a block sends its distinct
+phrases with their local counts, packed, to the slots that their hashes name. A slot adds them
+up and answers each block with the numbers it has given to the frequent ones. Phrases are
+compared by their words, then by the numbers of their parts, never by hashes, so all counts
+are exact. A block writes to a slot only if it has phrases for it; there are never more
+messages than phrases.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm import words as W
-from tally.sources.storage import fresh_dir
+from tally.llm.frames import text_bytes
+from tally.sources.storage import fresh_dir, materialize
 
 LONGEST = 4
 LEAST = 30
@@ -40,38 +45,50 @@ _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-# The first column tells blocks (not null) from the phrases of a block.
-_BLOCK = [("steps", pa.binary()), ("codes", pa.binary()), ("block", pa.int64())]
-_WORDS = pa.schema([*_BLOCK, ("lang", pa.string()), ("code", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
-_PHRASES = pa.schema([*_BLOCK, ("code", pa.int32()), ("head", pa.int64()), ("tail", pa.int64()), ("n", pa.int64())])
-_WORDS_DDL = "steps binary, codes binary, block long, lang string, code int, word string, n long"
-_PHRASES_DDL = "steps binary, codes binary, block long, code int, head long, tail long, n long"
-
-
-def _table(schema: pa.Schema, rows: int, **columns) -> pa.RecordBatch:
-    """A batch of ``rows`` rows; a column given as one value is repeated, one not given is null."""
-    arrays = []
-    for field in schema:
-        value = columns.get(field.name)
-        if not isinstance(value, (np.ndarray, pa.Array)):
-            value = pa.repeat(pa.scalar(value, field.type), rows)
-        arrays.append(pa.array(value, field.type) if isinstance(value, np.ndarray) else value)
-    return pa.record_batch(arrays, schema=schema)
-
-
-def _both(schema: pa.Schema, block: int, places: np.ndarray, codes: np.ndarray, **groups) -> Iterator[pa.RecordBatch]:
-    """The row of a block and those of its phrases. Places are saved as steps, which compress well."""
-    steps = np.diff(places, prepend=0).astype(np.int32)
-    yield _table(schema, 1, steps=steps.tobytes(), codes=codes.astype(np.int32).tobytes(), block=block, lang=groups.get("lang"))
-    count = np.bincount(codes)
-    for at in range(0, len(count), 100_000):
-        own = {k: v[at : at + 100_000] if isinstance(v, (np.ndarray, pa.Array)) else v for k, v in groups.items()}
-        n = count[at : at + 100_000]
-        yield _table(schema, len(n), block=block, code=np.arange(at, at + len(n), dtype=np.int32), n=n, **own)
-
-
-def split_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """Lower-cased words of all texts and their places; words of one piece have adjacent places."""
+# Rows with places are blocks, those with a slot are a block's message to it.
+RELATION = "block long, places binary, codes binary, slot int, lang string, words binary, heads binary, tails binary, counts binary, n long"
+# Rows with a block are a slot's answer to it, those with a number are frequent phrases.
+COUNTED = "block long, slot int, numbers binary, number long, lang string, word string, head long, tail long, n long"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all lowest bytes first."""
+    return zstandard.compress(np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _rows(schema: str, rows: list[dict]) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
+    return pa.Table.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in schema.split(", "))]))
+
+
+def _block(number: int, places: np.ndarray, codes: np.ndarray, slots: np.ndarray, lang: str | None, **phrases) -> pa.Table:
+    """The row of a block and its messages; ``slots`` and ``phrases`` describe the phrase of each code.
+
+    Codes are renumbered so that those of one slot follow each other.
+    """
+    order = np.argsort(slots, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    codes = rank[codes]
+    counts = np.bincount(codes)
+    rows = [{"block": number, "places": _pack(np.diff(places, prepend=0)), "codes": _pack(codes)}]
+    opens = np.flatnonzero(np.diff(slots[order], prepend=-1))
+    for a, b in zip(opens, [*opens[1:], len(order)]):
+        message = {"block": number, "slot": int(slots[order[a]]), "lang": lang, "counts": _pack(counts[a:b]), "n": int(counts[a:b].sum())}
+        for name, values in phrases.items():
+            own = values.take(order[a:b]) if name == "words" else values[order[a:b]]
+            message[name] = "\n".join(own.to_pylist()).encode() if name == "words" else _pack(np.diff(own, prepend=0))
+        rows.append(message)
+    return _rows(RELATION, rows)
+
+
+def split_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.LargeStringArray]:
+    """Places of the words of all texts, and the words in lower case; words of one piece have adjacent places."""
     each = pa.concat_arrays(texts.cast(pa.large_string()).chunks)
     whole = pc.binary_join(pa.ListArray.from_arrays([0, len(each)], each), pa.scalar("\n", pa.large_string()))
     data = np.frombuffer(whole[0].as_buffer(), np.uint8)
@@ -85,17 +102,20 @@ def split_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return places, pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
 
-def _scanner(size: int):
+def _scanner(size: int, slots: int):
     """A function that cuts a partition's texts (lang, text) into blocks of one language each."""
 
-    def blocks(waiting: list[pa.RecordBatch], number: int) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    def blocks(waiting: list[pa.RecordBatch], number: int) -> Iterator[tuple[int, pa.Table]]:
         table = pa.Table.from_batches(waiting)
         for lang in pc.unique(table["lang"]):
             places, words = split_words(table.filter(pc.equal(table["lang"], lang))["text"])
             if len(words):
                 coded = words.dictionary_encode()
-                names = coded.dictionary.cast(pa.string())
-                yield number, _both(_WORDS, number, places, coded.indices.to_numpy(), lang=lang.as_py(), word=names)
+                _, offsets, data = coded.dictionary.buffers()
+                first = np.frombuffer(offsets, np.int64)[: len(coded.dictionary)]
+                keys = W.run_keys(np.frombuffer(data, np.uint8)[: np.frombuffer(offsets, np.int64)[len(first)]], first)
+                to = W.slots(keys, slots).astype(np.int64)
+                yield number, _block(number, places, coded.indices.to_numpy(), to, lang.as_py(), words=coded.dictionary)
                 number += 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,39 +126,76 @@ def _scanner(size: int):
             held += part["text"].nbytes
             if held >= size:
                 for last, rows in blocks(waiting, number):
-                    yield from rows
+                    yield from rows.to_batches()
                     number = last + 1
                 waiting, held = [], 0
         for _, rows in blocks(waiting, number) if waiting else []:
-            yield from rows
+            yield from rows.to_batches()
 
     return scan
 
 
-def _extend(blocks: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Occurrences of one word more, from a block and the numbers of its frequent phrases."""
-    made = []
-    if blocks.num_rows and frequent.num_rows:
-        codes = np.frombuffer(blocks["codes"][0].as_py(), np.int32)
-        places = np.cumsum(np.frombuffer(blocks["steps"][0].as_py(), np.int32), dtype=np.int64)
-        # Codes of frequent phrases are numbered anew, without gaps.
-        known, numbers = frequent["code"].to_numpy(), frequent["number"].to_numpy()
-        own = np.full(int(codes.max()) + 1, -1)
-        own[known] = np.arange(len(known))
-        codes = own[codes]
-        places, codes = places[codes >= 0], codes[codes >= 0]
+def _groups(messages: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
+    """The group of each phrase of a slot's messages, and for each group what it consists of."""
+    if messages["heads"].null_count:
+        words = pc.split_pattern(messages["words"].cast(pa.large_string()), "\n").combine_chunks()
+        langs = messages["lang"].dictionary_encode().combine_chunks()
+        coded = words.flatten().dictionary_encode()
+        lang = np.repeat(langs.indices.to_numpy(), pc.list_value_length(words).to_numpy())
+        pairs = coded.indices.to_numpy() * np.int64(len(langs.dictionary)) + lang
+        distinct, group = np.unique(pairs, return_inverse=True)
+        return group, {"lang": langs.dictionary.take(pa.array(distinct % len(langs.dictionary))), "word": coded.dictionary.take(pa.array(distinct // len(langs.dictionary)))}
+    heads, tails = (np.concatenate([np.cumsum(_unpack(m)) for m in messages[side].to_pylist()]) for side in ("heads", "tails"))
+    order = np.lexsort((tails, heads))
+    new = (np.diff(heads[order], prepend=-1) != 0) | (np.diff(tails[order], prepend=-1) != 0)
+    group = np.empty_like(order)
+    group[order] = np.cumsum(new) - 1
+    return group, {"head": heads[order][new], "tail": tails[order][new]}
+
+
+def _counter(least: int):
+    """A function that adds up the messages to a slot; frequent phrases get numbers from 1 in its range."""
+
+    def count(messages: pa.Table) -> pa.Table:
+        slot = messages["slot"][0].as_py()
+        counts = [_unpack(c) for c in messages["counts"].to_pylist()]
+        group, parts = _groups(messages)
+        order = np.argsort(group, kind="stable")
+        total = np.add.reduceat(np.concatenate(counts)[order], np.flatnonzero(np.diff(group[order], prepend=-1)))
+        frequent = total >= least
+        number = np.where(frequent, np.cumsum(frequent) + (slot << 32), 0)
+        answers = np.split(number[group], np.cumsum([len(c) for c in counts])[:-1])
+        blocks = messages["block"].to_pylist()
+        answered = _rows(COUNTED, [{"block": b, "slot": slot, "numbers": _pack(a)} for b, a in zip(blocks, answers)])
+        found = {"number": pa.array(number[frequent]), "n": pa.array(total[frequent])}
+        for name, values in parts.items():
+            found[name] = pa.array(values).filter(pa.array(frequent)).cast(answered.schema.field(name).type)
+        columns = [found.get(f.name, pa.nulls(int(frequent.sum()), f.type)) for f in answered.schema]
+        return pa.concat_tables([answered, pa.table(columns, schema=answered.schema)])
+
+    return count
+
+
+def _extender(slots: int):
+    """A function that finds the occurrences of one word more from those of a block's frequent phrases."""
+
+    def extend(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        if not blocks.num_rows or not answers.num_rows:
+            return _rows(RELATION, [])
+        numbers = np.concatenate([_unpack(a["numbers"]) for a in sorted(answers.to_pylist(), key=lambda a: a["slot"])])
+        known = np.unique(numbers[numbers > 0])
+        own = np.where(numbers > 0, np.searchsorted(known, numbers), -1)[_unpack(blocks["codes"][0].as_py())]
+        places = np.cumsum(_unpack(blocks["places"][0].as_py()))
+        places, own = places[own >= 0], own[own >= 0]
         adjacent = np.flatnonzero(places[1:] == places[:-1] + 1)
-        if len(adjacent):
-            pairs = codes[adjacent] * len(known) + codes[adjacent + 1]
-            distinct, codes = np.unique(pairs, return_inverse=True)
-            heads, tails = numbers[distinct // len(known)], numbers[distinct % len(known)]
-            made = list(_both(_PHRASES, blocks["block"][0].as_py(), places[adjacent], codes, head=heads, tail=tails))
-    return pa.Table.from_batches(made, _PHRASES)
-
+        if not len(adjacent):
+            return _rows(RELATION, [])
+        pairs, codes = np.unique(own[adjacent] * len(known) + own[adjacent + 1], return_inverse=True)
+        heads, tails = known[pairs // len(known)], known[pairs % len(known)]
+        keys = W.mixed(W.mixed(heads.astype(np.uint64)) + tails.astype(np.uint64))
+        return _block(blocks["block"][0].as_py(), places[adjacent], codes, W.slots(keys, slots).astype(np.int64), None, heads=heads, tails=tails)
 
-def _saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return extend
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, list[DataFrame]]:
@@ -149,34 +206,30 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     (``tails``) from one word on.
     """
     folder = fresh_dir(docs.sparkSession, "phrases")
+    slots = max(1, ceil(text_bytes(docs, text) / BLOCK_BYTES))
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    relation = _saved(texts.mapInArrow(_scanner(BLOCK_BYTES), _WORDS_DDL), f"{folder}/occurrences-1")
-    groups = relation.filter("steps is null")
-    totals = groups.groupBy("lang").agg(F.sum("n").alias("total"))
-    number = F.monotonically_increasing_id().alias("number")
-    counted = groups.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    one = F.array("n")
-    found = [
-        _saved(
-            counted.select(number, "lang", "word", F.col("word").alias("phrase"), "n", one.alias("heads"), one.alias("tails")),
-            f"{folder}/phrases-1",
-        )
-    ]
-    keys = ["lang", "word"]
-    for length in range(2, longest + 1):
-        known = groups.join(found[-1].select(*keys, "number"), keys).select(F.col("block").alias("of"), "code", "number")
-        blocks = relation.filter("steps is not null").select("block", "steps", "codes")
-        longer = blocks.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(_extend, _PHRASES_DDL)
-        relation = _saved(longer, f"{folder}/occurrences-{length}")
-        groups = relation.filter("steps is null")
-        keys = ["head", "tail"]
-        counted = groups.groupBy(keys).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        head = found[-1].select(F.col("number").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
-        tail = found[-1].select(F.col("number").alias("tail"), "word", "tails")
-        named = counted.join(head, "head").join(tail, "tail")
-        phrase = F.concat_ws(" ", "start", "word").alias("phrase")
-        grown = [F.concat(c, F.array("n")).alias(c) for c in ("heads", "tails")]
-        found.append(_saved(named.select(number, "head", "tail", "lang", "word", phrase, "n", *grown), f"{folder}/phrases-{length}"))
+    relation = materialize(texts.mapInArrow(_scanner(BLOCK_BYTES, slots), RELATION), f"{folder}/occurrences-1")
+    totals = relation.filter("slot is not null").groupBy("lang").agg(F.sum("n").alias("total"))
+    found: list[DataFrame] = []
+    for length in range(1, longest + 1):
+        messages = relation.filter("slot is not null")
+        counted = materialize(messages.groupBy("slot").applyInArrow(_counter(least), COUNTED), f"{folder}/counts-{length}")
+        frequent = counted.filter("number is not null")
+        if length == 1:
+            one = F.array("n")
+            found.append(frequent.select("number", "lang", "word", F.col("word").alias("phrase"), "n", one.alias("heads"), one.alias("tails")))
+        else:
+            head = found[-1].select(F.col("number").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
+            tail = found[-1].select(F.col("number").alias("tail"), "word", "tails")
+            named = frequent.select("number", "head", "tail", "n").join(head, "head").join(tail, "tail")
+            phrase = F.concat_ws(" ", "start", "word").alias("phrase")
+            grown = [F.concat(c, F.array("n")).alias(c) for c in ("heads", "tails")]
+            found.append(materialize(named.select("number", "head", "tail", "lang", "word", phrase, "n", *grown), f"{folder}/phrases-{length}"))
+        if length < longest:
+            blocks = relation.filter("places is not null").select(F.col("block").alias("of"), "block", "places", "codes")
+            answers = counted.filter("block is not null").select("block", "slot", "numbers")
+            longer = blocks.groupBy("of").cogroup(answers.groupBy("block")).applyInArrow(_extender(slots), RELATION)
+            relation = materialize(longer, f"{folder}/occurrences-{length + 1}")
     return totals, found
 
 
