@@ -109,26 +109,24 @@ def shard(docs: DataFrame, shards: int, text: str = "text", ids: str = "doc_id",
     before = np.concatenate([[0], np.maximum.accumulate(rows)])
     ahead = before - before[np.arange(shards * parts) // parts * parts]
 
-    spark = docs.sparkSession
-    table = spark.createDataFrame(
-        [(k, int(n)) for k, n in enumerate(ahead)], "piece_no int, ahead long"
-    )
+    number, skipped = unused(docs, "piece_no"), unused(docs, "ahead")
+    table = docs.sparkSession.createDataFrame([(k, int(n)) for k, n in enumerate(ahead)], f"{number} int, {skipped} long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = np.searchsorted(order_of_cuts, batch[key].to_numpy(), side="right")
-            yield batch.append_column(piece, pa.array(number.astype(np.int32)))
+            found = np.searchsorted(order_of_cuts, batch[key].to_numpy(), side="right")
+            yield batch.append_column(piece, pa.array(found.astype(np.int32)))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sized.schema)
     placed = sized.mapInArrow(place, f"{schema}, `{piece}` int").repartition(shards * parts, piece)
     rank = F.row_number().over(Window.partitionBy(piece).orderBy(key, F.xxhash64(ids), ids))
     ranked = placed.withColumn("slot", rank.cast("long") - 1)
-    joined = ranked.join(F.broadcast(table), ranked[piece] == table["piece_no"])
+    joined = ranked.join(F.broadcast(table), ranked[piece] == table[number])
     return joined.select(
         *[f"`{c}`" for c in docs.columns],
         "size",
         F.expr(f"`{piece}` div {parts}").cast("int").alias("shard"),
-        (F.col("slot") + F.col("ahead")).alias("slot"),
+        (F.col("slot") + F.col(skipped)).alias("slot"),
     )
 
 

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+STRETCH = 250_000  # bytes hashed at once; each takes some 34 bytes of memory
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -58,16 +60,19 @@ class Words:
 
     def keys(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        begin = self.starts[0]
-        place = np.arange(begin, len(self.data)) - np.repeat(
-            self.starts, np.diff(self.starts, append=len(self.data))
-        )
-        values = _BYTE[self.data[begin:]] * _PLACE[place & 0xFFFF]
-        values += (place >> 16).astype(np.uint64) * values
-        length = (self.ends - self.starts).astype(np.uint64)
-        return mixed(np.add.reduceat(values, self.starts - begin) + length)
+        keys = np.zeros(len(self.starts), np.uint64)
+        # A word's hash is a sum over its bytes, so any stretch of text can be added on its own.
+        for begin in range(int(self.starts[0]) if len(keys) else 0, int(self.ends[-1]) if len(keys) else 0, STRETCH):
+            end = begin + STRETCH
+            first, last = np.searchsorted(self.starts, [begin + 1, end]) - [1, 0]
+            starts = self.starts[first:last]
+            data = self.data[begin:end]
+            opens = np.maximum(starts - begin, 0)
+            place = np.arange(begin, begin + len(data)) - np.repeat(starts, np.diff(opens, append=len(data)))
+            values = _BYTE[data] * _PLACE[place & 0xFFFF]
+            values += (place >> 16).astype(np.uint64) * values
+            keys[first:last] += np.add.reduceat(values, opens)
+        return mixed(keys + (self.ends - self.starts).astype(np.uint64))
 
     def text_of(self) -> np.ndarray:
         """The index of the text that each word belongs to."""

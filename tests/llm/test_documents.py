@@ -132,6 +132,14 @@ def test_shards_are_even_and_gapless(docs, spark):
     assert shards.shard(docs.limit(0), 5).count() == 0
 
 
+def test_shards_keep_columns_named_like_their_own(spark):
+    names = ["ahead", "piece_no", "piece", "key", "Slot", "of"]
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), *[F.col("id").alias(c) for c in names])
+    found = shards.shard(docs, 3)
+    assert found.columns == ["doc_id", "text", "ahead", "piece_no", "piece", "key", "of", "size", "shard", "slot"]
+    assert all(r.ahead == r.piece_no == r.piece == r.key == r.of == r.doc_id for r in found.collect())
+
+
 @pytest.mark.parametrize(
     "weights",
     [[5.0, 3.0, 1.2, 0.01], [0.5] + [0.5 / 499] * 499, [0.9999, 0.0001], [1 / 3, *(0.1 + k / 97 for k in range(19))], [1.0] * 1500],
