@@ -83,7 +83,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     ``tokenizers`` is the folder of the rank file, by default that in ``TOKENIZER_DIR``.
     """
     ranks = tokens.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
-    return token_digests(tokens.decode(tokens.encode(_documents(spark, folder), ranks), ranks))
+    return token_digests(tokens.decode(tokens.encode(_documents(spark, folder), ranks, keep_text=False), ranks))
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tally.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 100_000
 OVERLAP = 2_000
+DECODED_AT_ONCE = 100_000  # tokens
 
 
 @lru_cache(maxsize=2)
@@ -125,11 +126,14 @@ def _encode_long(texts: DataFrame, ranks: bytes, chunk: int, overlap: int) -> Da
     return encoded.agg(F.flatten(ordered.getField("ids")).alias("ids"))
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: bytes, text: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP, keep_text: bool = True
+) -> DataFrame:
     """Add ``ids``, the token ids of the whole text, to every row of ``docs``.
 
     ``ranks`` is the content of a rank file (``read_ranks``). No text is taken for a
     special token. A null or empty text has no ids. An input column ``ids`` is replaced.
+    Without ``keep_text`` the text is dropped, so less data passes through memory.
     """
     docs = without(docs, "ids")
     long = F.coalesce(F.length(text) > chunk, F.lit(False))
@@ -137,9 +141,9 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", chunk: int = CHUNK
     whole = docs.filter(long).withColumn("ids", F.sha2(text, 256).cast("binary"))
     texts = whole.groupBy(F.col("ids").alias("doc")).agg(F.first(text).alias("text"))
     of_long = _encode_long(texts, ranks, chunk, overlap).withColumnRenamed("ids", "found")
-    columns = [f"`{c}`" for c in docs.columns]
+    columns = [f"`{c}`" for c in docs.columns if keep_text or c != text]
     joined = whole.join(of_long, whole["ids"] == of_long["doc"]).select(*columns, F.col("found").alias("ids"))
-    return _encode_column(short, "ids", ranks).select(*columns, "ids").unionByName(joined)
+    return _encode_column(short.select(*columns, "ids"), "ids", ranks).unionByName(joined)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -153,8 +157,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         sizes = np.array([len(t) for t in tokens])
         starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, "ids", DECODED_AT_ONCE):
                 ids = part["ids"]
                 counts = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
                 flat = ids.flatten().to_numpy()

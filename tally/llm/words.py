@@ -137,8 +137,9 @@ def window_keys(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 1_000_000):
-    """Cut a batch into runs of rows with about ``most`` bytes of text; a longer text stands alone."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)) if batch.num_rows else []
+    """Cut a batch into runs of rows with about ``most`` bytes of text, or elements of lists; a longer one stands alone."""
+    length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+    sizes = np.cumsum(pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)) if batch.num_rows else []
     at = 0
     while at < batch.num_rows:
         base = sizes[at - 1] if at else 0

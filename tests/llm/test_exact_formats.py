@@ -16,12 +16,14 @@ def test_chunked_encoding_is_that_of_whole_texts(spark, chunk, overlap):
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     whole = tokens._encoding(ranks)
     texts = ["a" * 3000, "a" * 3000, " \n\n  x   y " * 400, "你好，世界。" * 500, None, "", "it's we'll  " * 300 + "\n" * 500 + "tail", "  " * 2000]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     found = tokens.decode(tokens.encode(docs, ranks, chunk=chunk, overlap=overlap), ranks).collect()
     assert len(found) == len(texts)
     for r in found:
         assert r.ids == whole.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
+    bare = tokens.encode(docs, ranks, chunk=chunk, overlap=overlap, keep_text=False)
+    assert bare.columns == ["i", "ids"] and {r.i: r.ids for r in bare.collect()} == {r.i: r.ids for r in found}
 
 
 def test_chat_round_trip(spark):
