@@ -49,7 +49,7 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The rank file is taken from the folder in ``TOKENIZER_DIR``.
     """
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = tokens.decode(tokens.encode(docs.select("doc_id", "text"), ranks), ranks)
+    encoded = tokens.decode(tokens.encode(docs.select("doc_id", "text"), ranks, keep_text=False), ranks)
     return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
