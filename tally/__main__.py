@@ -1,10 +1,17 @@
-"""Run one job from the command line and save its result as Parquet.
+"""Run one job from the command line.
+
+Jobs of ``files`` read text files and write text to a new folder:
+
+    python -m tally files.word_count /data/speech.txt /data/out/words
+    python -m tally files.cluster_report /data/readings /data/out/report --station Veldor --measure PM2.5
+
+All others read the Parquet tables of a folder and save their result as Parquet:
 
     python -m tally speech.word_count /data/tables /data/out/word_count
     spark-submit --py-files tally.zip tally/__main__.py readings.station_daily_stats /data/tables /data/out/stats
 
 The job is ``<module>.<function>`` of ``tally.plans`` (``speech``,
-``integers``, ``readings``, ``clustering``, ``reports``) or of
+``integers``, ``readings``, ``clustering``, ``reports``, ``files``) or of
 ``tally.streaming.jobs`` (as ``streams.<function>``). The session comes from
 ``SparkSession.builder.getOrCreate()``, so cluster settings, including
 ``spark.checkpoint.dir``, come from spark-submit or the environment.
@@ -14,6 +21,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 MODULES = {
     "speech": "tally.plans.speech",
@@ -21,6 +29,7 @@ MODULES = {
     "readings": "tally.plans.readings",
     "clustering": "tally.plans.clustering",
     "reports": "tally.plans.reports",
+    "files": "tally.plans.files",
     "streams": "tally.streaming.jobs",
 }
 
@@ -36,17 +45,26 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="tally", description="Run a tally job over the Parquet tables of a folder.")
-    parser.add_argument("job", help="<module>.<function>, e.g. speech.word_count")
-    parser.add_argument("folder", help="folder holding <table>.parquet files")
-    parser.add_argument("out", help="new folder for the result, written as Parquet")
+    parser = argparse.ArgumentParser(prog="tally", description="Run a tally job over text files or over the Parquet tables of a folder.")
+    parser.add_argument("job", help="<module>.<function>, e.g. speech.word_count or files.word_count")
+    parser.add_argument("source", help="folder holding <table>.parquet files; for files.* a text file or folder")
+    parser.add_argument("out", help="new folder for the result")
+    parser.add_argument("--station", help="station to pick from reading files")
+    parser.add_argument("--measure", help="measure to pick from reading files")
+    parser.add_argument("--rounds", type=int, help="rounds of clustering")
     args = parser.parse_args(argv)
     job = resolve(args.job)
+    options = {k: v for k in ("station", "measure", "rounds") if (v := getattr(args, k)) is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tally {args.job}").getOrCreate()
-    job(spark, args.folder).write.mode("errorifexists").parquet(args.out)
+    if args.job.startswith("files."):
+        print(job(spark, args.source, args.out, **options))
+    else:
+        job(spark, args.source, **options).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -55,8 +55,10 @@ def extract_text(day: Column, station: Column, cells: Column) -> Column:
     return F.concat(F.lit("\t"), day, F.lit(","), station, F.lit(","), terminated(cells))
 
 
-def extract_profiles(df: DataFrame, station: str, measure: str, width: int = 24, fill: int = 0) -> DataFrame:
-    """Matching lines as fixed-width integer profiles ``(line_id, day, features)``."""
+def extract_profiles(
+    df: DataFrame, station: str, measure: str, width: int = 24, fill: int = 0, keep: tuple[str, ...] = ("line_id",)
+) -> DataFrame:
+    """Matching lines as fixed-width integer profiles: the ``keep`` columns, ``day`` and ``features``."""
     fields = split_fields(df)
     hit = fields.where((F.size("fields") >= 3) & matches(F.col("station"), F.col("measure"), station, measure))
-    return hit.select("line_id", "day", cell_values(F.col("cells"), width, fill).alias("features"))
+    return hit.select(*keep, "day", cell_values(F.col("cells"), width, fill).alias("features"))

@@ -14,6 +14,7 @@ from tally.functions.vectors import squared_distance
 from tally.operators import clustering as km
 from tally.operators.readings import latest_version, to_profiles
 from tally.operators.reports import report, report_rows
+from tally.sources.outputs import RunFolder
 from tally.sources.storage import fresh_dir, materialize
 from tally.sources.tables import load
 from tally.sources.text import profile_line, read_profiles, write_clustered, write_lines, write_profiles
@@ -114,17 +115,22 @@ def kmeans_seed_model(spark: SparkSession, folder: str, k: int = 4) -> DataFrame
 
 
 def _profile_kmeans(spark: SparkSession, folder: str, anchor: bool, label: str, out: str | None) -> DataFrame:
-    out = out or fresh_dir(spark, label)
-    run = km.kmeans(_profiles(spark, folder), f"{out}/models", order_by=seed_order(), k=4, rounds=30, anchor=anchor)
-    rows = run.with_model()
-    write_clustered(rows, f"{out}/clustered")
-    return materialize(rows.select("profile_id", "cluster", "model"), f"{out}/labelled")
+    run_folder = RunFolder(spark, out or fresh_dir(spark, label), f"{label} of {folder}")
+
+    def labelled() -> DataFrame:
+        run = km.kmeans(_profiles(spark, folder), f"{run_folder.root}/models", order_by=seed_order(), k=4, rounds=30, anchor=anchor)
+        return run.with_model().select("profile_id", "day", "features", "cluster", "model")
+
+    rows = run_folder.table("labelled", labelled)
+    run_folder.once("clustered", lambda path: write_clustered(rows, path))
+    return rows.select("profile_id", "cluster", "model")
 
 
 def profile_kmeans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Four clusters of all profiles after 30 rounds; labelled rows saved with the model.
 
-    A run that stopped while clustering goes on if it gets the same ``out``.
+    A run that stopped at any point goes on if it gets the same ``out``; a finished one returns
+    what it has saved.
     """
     return _profile_kmeans(spark, folder, True, "profile_kmeans", out)
 

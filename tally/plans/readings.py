@@ -64,15 +64,21 @@ FROM ({REASON_SQL}) WHERE reason IS NULL
 """
 
 
-def reading_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
+def reading_lines_parse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Data lines split into day, station, measure and raw cells; the rest quarantined.
 
-    The quarantine keeps each rejected line as it came, so it can be mended and read again.
+    One scan writes both, to the partitions ``kind=parsed`` and ``kind=rejected`` of a table at
+    ``out``. Each rejected line is kept as it came, so it can be mended and read again.
     """
+    out = out or fresh_dir(spark, "reading_lines")
     parsed = raw.parse(load(spark, folder, LINES))
-    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason")
-    rejected.write.parquet(fresh_dir(spark, "rejected_lines"))
-    return raw.data_lines(parsed)
+    good = F.col("reason").isNull()
+    fields = [F.when(good, F.col(c)).alias(c) for c in ("day", "station", "measure", "cells")]
+    kind = F.when(good, "parsed").otherwise("rejected").alias("kind")
+    table = parsed.select("line_id", "file_name", "line_no", *fields, F.when(~good, F.col("line")).alias("line"), "reason", kind)
+    table.write.partitionBy("kind").parquet(out)
+    saved = spark.read.schema(table.schema).parquet(out)
+    return saved.where("kind = 'parsed'").select("line_id", "file_name", "line_no", "day", "station", "measure", "cells")
 
 
 READING_LINES_QUARANTINE_SQL = f"SELECT line_id, file_name, line_no, reason FROM ({REASON_SQL}) WHERE reason IS NOT NULL"

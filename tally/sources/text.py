@@ -134,6 +134,14 @@ def report_line(cluster: Column, day: Column, features: Column) -> Column:
     return F.concat(cluster.cast("string"), F.lit(","), profile_line(day, features), F.lit("\t"))
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read report lines back as ``(cluster, day, features)``."""
+    parts = _pieces(F.regexp_replace("line", r"\t\z", ""))
+    return read_lines(spark, path).select(
+        F.get(parts, 0).cast("int").alias("cluster"), F.get(parts, 1).alias("day"), _int_pieces(parts, 3, "int").alias("features")
+    )
+
+
 def read_integers(spark: SparkSession, path: str) -> DataFrame:
     """Integer tokens of text files: ``(line, pos, token, valid, value)``.
 
