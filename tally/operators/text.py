@@ -100,6 +100,22 @@ def document_totals(df: DataFrame, by: str = "doc_name", col: str = "line") -> D
     )
 
 
+def keywords(counts: DataFrame, by: str, k: int) -> DataFrame:
+    """The ``k`` words that set each group apart: frequent in it, in few other groups.
+
+    ``counts`` has a row (``by``, word, n) for each group and word; it is read several times. The
+    weight is ``n * ln(groups / groups with the word)``, rounded to 9 decimals; equal weights go to
+    the smaller word. Every task keeps only the best ``k`` words of a group before the groups
+    are brought together, so a very long transcript doesn't land in one task.
+    """
+    groups = counts.select(by).distinct().agg(F.count(F.lit(1))).scalar()
+    having = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
+    weight = F.round(F.col("n") * F.log(groups / F.col("groups")), 9)
+    weighed = counts.join(having, "word").select(by, "word", "n", "groups", weight.alias("weight"))
+    best = Window.partitionBy(by).orderBy(F.desc("weight"), "word")
+    return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 def merge_counts(saved: DataFrame, batch: DataFrame) -> DataFrame:
     """Add batch counts to saved counts; a new word is inserted."""
     return saved.unionByName(batch).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tally.functions.vectors import squared_distance
 from tally.operators import clustering as km
 from tally.operators.readings import latest_version, to_profiles
-from tally.operators.reports import report, report_rows
+from tally.operators.reports import report, report_rows, station_shares
+from tally.plans.readings import LATEST_SQL, hour_values_sql
 from tally.sources.outputs import RunFolder
 from tally.sources.storage import fresh_dir, materialize
 from tally.sources.tables import load
@@ -74,6 +75,16 @@ FROM ({rows}) r JOIN best b USING (rid)
 KMEANS_ASSIGN_SQL = _assign_sql(True)
 
 
+DAY_LABELS_SQL = f"""
+WITH p AS (
+  SELECT station, day, reading_id, {hour_values_sql('cells')} AS features FROM ({LATEST_SQL}) WHERE measure = 'PM2.5'
+), d AS ({_distances_sql("SELECT * FROM p", _saved_model_sql())})
+SELECT station, day, reading_id, coalesce(arg_min(k, (d, k)) FILTER (WHERE d <> 0), 0)::INTEGER AS cluster,
+       coalesce(min(d) FILTER (WHERE d <> 0), 0)::BIGINT AS distance
+FROM d GROUP BY station, day, reading_id
+"""
+
+
 def kmeans_assign(spark: SparkSession, folder: str, run_name: str = SAVED_RUN) -> DataFrame:
     """Label every profile with its nearest non-identical saved centroid."""
     model = saved_model(spark, folder, run_name)
@@ -140,6 +151,12 @@ def profile_kmeans_plain_mean(spark: SparkSession, folder: str, out: str | None
     return _profile_kmeans(spark, folder, False, "profile_kmeans_plain_mean", out)
 
 
+def profile_cluster_share_by_station(spark: SparkSession, folder: str, k: int = 4, rounds: int = 30) -> DataFrame:
+    """What share of each station's days falls into each cluster, all stations clustered together."""
+    run = km.kmeans(_profiles(spark, folder), fresh_dir(spark, "cluster_shares"), order_by=seed_order(), k=k, rounds=rounds)
+    return station_shares(run.labelled, k)
+
+
 def kmeans_resume(spark: SparkSession, folder: str, run_name: str = SAVED_RUN, rounds: int = 30) -> DataFrame:
     """Continue clustering all profiles from a saved model for more rounds."""
     model = saved_model(spark, folder, run_name)

@@ -37,7 +37,7 @@ def _clean(x: str) -> str:
     return f"coalesce({_digits(x)}, {_strip(x)})"
 
 
-def _profile(cells: str, width: int = 24) -> str:
+def hour_values_sql(cells: str, width: int = 24) -> str:
     return f"list_transform(range({width}), lambda i: coalesce(TRY_CAST({_digits(f'{cells}[i + 1]')} AS INTEGER), 0))"
 
 
@@ -123,7 +123,7 @@ def extract_lines(spark: SparkSession, folder: str, station: str = LINE_STATION,
 
 
 EXTRACT_TO_PROFILES_SQL = f"""
-SELECT line_id, fields[1] AS day, {_profile('fields[4:]')} AS features
+SELECT line_id, fields[1] AS day, {hour_values_sql('fields[4:]')} AS features
 FROM ({FIELDS_SQL})
 WHERE len(fields) >= 3 AND {_strip('fields[2]')} = '{LINE_STATION}' AND {_strip('fields[3]')} = '{MEASURE}'
 """
@@ -166,7 +166,7 @@ WHERE {_strip('station')} = '{STATION}' AND {_strip('measure')} = '{MEASURE}'
 """
 
 READINGS_TO_PROFILES_SQL = f"""
-SELECT reading_id, day, {_profile('cells')} AS features FROM hourly_readings
+SELECT reading_id, day, {hour_values_sql('cells')} AS features FROM hourly_readings
 WHERE {_strip('station')} = '{STATION}' AND {_strip('measure')} = '{MEASURE}'
 """
 
@@ -272,7 +272,7 @@ def station_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ALL_STATION_PROFILES_SQL = f"""
-SELECT station, day, reading_id, {_profile('cells')} AS features FROM ({LATEST_SQL}) WHERE measure = '{MEASURE}'
+SELECT station, day, reading_id, {hour_values_sql('cells')} AS features FROM ({LATEST_SQL}) WHERE measure = '{MEASURE}'
 """
 
 

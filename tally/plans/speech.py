@@ -233,3 +233,24 @@ def word_count_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(tokens(F.col("line"))).alias("word"),
     )
     return toks.groupBy("doc_name", "day", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+TRANSCRIPT_KEYWORDS_SQL = """
+WITH c AS (
+  SELECT doc_name, word, count(*)::BIGINT AS n
+  FROM (SELECT doc_name, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM speech_lines) GROUP BY ALL
+), w AS (
+  SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS transcripts FROM c
+), r AS (
+  SELECT *, round(n * ln((SELECT count(DISTINCT doc_name) FROM c) / transcripts), 9) AS weight FROM w
+)
+SELECT doc_name, row_number() OVER (PARTITION BY doc_name ORDER BY weight DESC, word)::INTEGER AS rank, word, n, transcripts, weight
+FROM r QUALIFY rank <= 10
+"""
+
+
+def transcript_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each transcript that are frequent in it and rare in the others."""
+    counts = materialize(text.word_count_by(_lines(spark, folder), "doc_name"), fresh_dir(spark, "transcript_words"))
+    best = text.keywords(counts, "doc_name", k)
+    return best.select("doc_name", "rank", "word", "n", F.col("groups").alias("transcripts"), "weight")

@@ -190,3 +190,49 @@ class PartitionedTable:
         finally:
             batch.unpersist()
         return self.read()
+
+
+class ChangeTable:
+    """A keyed table kept as a list of changes.
+
+    A batch appends only the rows that it adds or replaces, however large the table is. Readers
+    take for each key the row with the latest ``version`` (a list of columns), so the order of
+    the batches doesn't matter. After every ``compact_after`` batches the table is written anew in
+    one piece, which bounds what a reader has to go through.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], version: list[str], compact_after: int = 50):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+        self.schema, self.keys, self.version = schema, keys, version
+        self.compact_after = compact_after
+
+    def _live(self) -> list[str]:
+        """Folders from the last compaction on."""
+        live: list[str] = []
+        for entry in self.log.entries():
+            live = [entry["folder"]] if entry["tag"] == "whole" else [*live, entry["folder"]]
+        return live
+
+    def append(self, changes: DataFrame, tag: str) -> None:
+        """Add the rows of batch ``tag``; a batch that was added before is left out."""
+        entries = self.log.entries()
+        if any(e["tag"] == tag for e in entries):
+            return
+        self._write(changes, tag, len(entries))
+        if len(self._live()) > self.compact_after:
+            self._write(self.read(), "whole", len(entries) + 1)
+
+    def _write(self, rows: DataFrame, tag: str, version: int) -> None:
+        folder = self.log.folder()
+        rows.write.parquet(folder)
+        self.log.record(version, tag, [None], folder)
+
+    def read(self) -> DataFrame:
+        live = self._live()
+        if not live:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*live)
+        rest = [c for c in rows.columns if c not in self.keys]
+        best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.struct(*self.version)).alias("_best"))
+        return best.select(*self.keys, "_best.*").select(*rows.columns)

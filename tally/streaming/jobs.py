@@ -17,7 +17,7 @@ from tally.functions.integers import integer_value
 from tally.functions.text import tokens
 from tally.operators import clustering as km
 from tally.operators import readings as rd
-from tally.sources.storage import PartitionedTable, fresh_dir
+from tally.sources.storage import ChangeTable, PartitionedTable, fresh_dir
 from tally.streaming.core import UpsertSink, run_available, stream_table
 
 
@@ -205,3 +205,36 @@ def profile_stream_assign(
     q = labelled.writeStream.format("parquet").option("path", result).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
     return spark.read.parquet(result)
+
+
+LABELS_SCHEMA = "station string, day string, reading_id bigint, received_at timestamp, cluster int, distance bigint"
+
+
+def readings_stream_day_labels(
+    spark: SparkSession,
+    folder: str,
+    measure: str = "PM2.5",
+    run_name: str = "valley-2021",
+    out: str | None = None,
+    files_per_batch: int | None = 1,
+) -> DataFrame:
+    """Every station's days, labelled with their cluster of a saved model as readings stream in.
+
+    The stream's state holds the latest delivery of each day. A batch passes on only the days that it
+    brings or corrects; these are labelled and appended to a saved table, where each day's latest
+    label counts. A stopped stream goes on if it gets the same ``out``.
+    """
+    from tally.plans.clustering import saved_model
+
+    model = saved_model(spark, folder, run_name)
+    result, checkpoint = _folders(spark, "readings_stream_day_labels", out)
+    latest = rd.latest_version(stream_table(spark, folder, "hourly_readings", files_per_batch), measure)
+    profiles = rd.to_profiles(latest.select("station", "day", "reading_id", "received_at", "cells"))
+    table = ChangeTable(spark, result, LABELS_SCHEMA, ["station", "day"], ["received_at", "reading_id"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.append(km.assign(batch, model).drop("features"), f"batch{batch_id}")
+
+    q = profiles.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_available(q)
+    return table.read().drop("received_at")

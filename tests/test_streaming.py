@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tally.operators import text
-from tally.sources.storage import VersionedTable, fresh_dir
+from tally.sources.storage import ChangeTable, VersionedTable, fresh_dir
 from tally.streaming import jobs
 from tally.streaming.core import UpsertSink
 
@@ -125,3 +125,33 @@ def test_interrupted_writes_do_not_block_a_retry(spark):
     rows.write.parquet(table.log.folder())
     assert table.current().count() == 1
     assert table.apply("second", lambda t: t.unionAll(rows)).count() == 2
+
+
+def test_day_labels_follow_corrections(spark):
+    data, out = fresh_dir(spark, "stream-labels"), fresh_dir(spark, "stream-labels-out")
+    model = [("valley-2021", 3, c, [v] * 24) for c, v in enumerate((0, 10, 50))] + [("valley-2021", 2, 0, [9] * 24)]
+    spark.createDataFrame(model, "run_name string, round int, cluster int, centroid array<long>").write.parquet(f"{data}/centroid_sets.parquet")
+    schema = "reading_id long, day string, station string, measure string, cells array<string>, file_name string, received_at timestamp"
+    t = dt.datetime(2022, 1, 1)
+
+    def labels(*deliveries):
+        # Made-up deliveries: (id, day, station, value of all hours, hours after the first).
+        rows = [(i, day, station, "PM2.5 ", [str(v)] * 24, "f", t + dt.timedelta(hours=h)) for i, day, station, v, h in deliveries]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{data}/hourly_readings.parquet")
+        found = jobs.readings_stream_day_labels(spark, data, out=out).collect()
+        return sorted((r.station, r.day, r.reading_id, r.cluster, r.distance) for r in found)
+
+    first = labels((1, "d1", " A", 11, 5), (2, "d2", "A", 45, 0))
+    assert first == [("A", "d1", 1, 1, 24), ("A", "d2", 2, 2, 600)]
+    # A correction replaces a day's label, an outdated delivery doesn't; equal to a centroid is not near it.
+    second = labels((3, "d2", "A\t", 1, 7), (4, "d1", "A", 50, 4), (5, "d1", "B", 10, 0))
+    assert second == [("A", "d1", 1, 1, 24), ("A", "d2", 3, 0, 24), ("B", "d1", 5, 0, 2400)]
+
+
+def test_changes_are_compacted_and_not_repeated(spark):
+    table = ChangeTable(spark, fresh_dir(spark, "changes"), "k int, v int, at int", ["k"], ["at"], compact_after=3)
+    assert table.read().isEmpty()
+    for batch in [0, 1, 2, 2, 3, 4, 5, 6]:
+        table.append(spark.createDataFrame([(batch % 3, batch, batch), (9, -batch, 9 - batch)], "k int, v int, at int"), f"batch{batch}")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(0, 6, 6), (1, 4, 4), (2, 5, 5), (9, 0, 9)]
+    assert len(table._live()) <= 4 and sum(e["tag"] == "whole" for e in table.log.entries()) == 2
