@@ -25,7 +25,9 @@ projection; the assignment is narrow, with no shuffle. Each round is one
 aggregate with partial sums per task: k rows per group cross the shuffle.
 Grouped runs (one model per station, per saved run or per k) keep the
 models as a small table joined to the rows, broadcast only when the number
-of groups times k is under a checked bound. Every round's model is written
+of groups times k is under a checked bound. Above it, rows and models are
+shuffled; a group with very many rows is split, and each part gets its own
+copy of the group's model. Every round's model is written
 to a model store, which cuts the lineage between rounds and lets a stopped
 run resume from its last saved round.
 """
@@ -45,6 +47,8 @@ from tally.sources.storage import VersionedTable
 WIDTH = 24
 # Broadcast grouped models only while groups * k stays under this many centroids.
 BROADCAST_CENTROIDS = 200_000
+# Above that, groups with more rows than this (and than a ten-thousandth of all rows) are dealt to several tasks.
+HOT_ROWS = 1_000_000
 
 LiteralModel = list[tuple[int, list[int]]]
 
@@ -165,6 +169,34 @@ def pack(model: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def hot_groups(data: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``(group..., _parts)``: groups too large for one task, and over how many to deal them.
+
+    There are at most ten thousand, so the table can be broadcast at any size of the data.
+    """
+    sizes = data.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    most = F.greatest(F.lit(HOT_ROWS), sizes.agg(F.sum("_n") / 10_000).scalar())
+    return sizes.where(F.col("_n") > most).select(*group, F.ceil(F.col("_n") / most).cast("int").alias("_parts"))
+
+
+def join_models(frame: DataFrame, packed: DataFrame, group: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Each row (with its ``_row`` id) beside its group's model.
+
+    Without ``hot`` the models are few and are broadcast. With it both sides are shuffled, a hot
+    group's rows dealt over its parts.
+    """
+    if hot is None:
+        return frame.join(F.broadcast(packed), list(group))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(F.broadcast(hot), list(group), "left").withColumn("_salt", salt).drop("_parts")
+
+    rows = salted(frame, F.pmod(F.xxhash64("_row"), parts).cast("int"))
+    models = salted(packed, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return rows.join(models, [*group, "_salt"]).drop("_salt")
+
+
 @dataclass
 class KMeansRun:
     """Outcome of a k-means run.
@@ -181,7 +213,7 @@ class KMeansRun:
     store: str
     final: LiteralModel | None = None
     group: tuple[str, ...] = field(default_factory=tuple)
-    small: bool = True
+    hot: DataFrame | None = None
 
     def history(self) -> DataFrame:
         """``(round, group..., cluster, centroid, members, moved)`` for rounds 1 and on."""
@@ -193,9 +225,7 @@ class KMeansRun:
         """The labelled rows with their group's final model attached."""
         if self.final is not None:
             return self.labelled.withColumn("model", model_literal(self.final))
-        packed = pack(self.model, self.group)
-        # Broadcast only under the size bound checked when the run started.
-        return self.labelled.join(F.broadcast(packed) if self.small else packed, list(self.group))
+        return join_models(self.labelled, pack(self.model, self.group), self.group, self.hot)
 
 
 class ModelStore:
@@ -325,14 +355,15 @@ def kmeans(
         sizes = model.groupBy(*group).count().agg(F.count(F.lit(1)), F.max("count")).first()
         k_max = max(k, int(sizes[1] or k))
         small = int(sizes[0]) * k_max <= BROADCAST_CENTROIDS
+        hot = None if small else store.once("hot", lambda: hot_groups(data, group))
     else:
         k_max = max(k, model.count())
-        small = True
+        small, hot = True, None
 
     def joined_with(frame: DataFrame, model_df: DataFrame, name: str) -> DataFrame:
         packed = pack(model_df, group).withColumnRenamed("model", name)
         if group:
-            return frame.join(F.broadcast(packed) if small else packed, list(group))
+            return join_models(frame, packed, group, hot)
         # The single model is a scalar subquery: computed once per job and held
         # as one runtime value, so the generated code is the same every round.
         return frame.withColumn(name, packed.select(name).scalar())
@@ -382,7 +413,7 @@ def kmeans(
     final_labels = labelled_at(rounds_run).drop("own")
     cached.unpersist()  # later reads of the labels take the saved rows
     final = _collect_model(models[rounds_run]) if not group else None
-    return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group, small)
+    return KMeansRun(final_labels, models[rounds_run], rounds_run, store.root, final, group, hot)
 
 
 def update_centroids(

@@ -137,3 +137,27 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, stopped):
     columns = ["cluster", "members", "moved"]
     assert resumed.model.select(columns).orderBy("cluster").collect() == full.model.select(columns).orderBy("cluster").collect()
     assert resumed.labelled.select("id", "cluster").orderBy("id").collect() == full.labelled.select("id", "cluster").orderBy("id").collect()
+
+
+def test_a_hot_group_is_dealt_to_several_tasks(spark, monkeypatch):
+    rows = [("hot" if i % 10 else f"s{i % 4}", f"d{i:04}", [(i * 7919 + h * i) % 90 for h in range(24)]) for i in range(400)]
+    data = spark.createDataFrame(rows, "station string, day string, features array<int>")
+
+    def result():
+        run = km.kmeans(data, fresh_dir(spark, "hot"), order_by=[F.col("day")], rounds=3, group=("station",))
+        return run, sorted((r.station, r.day, r.cluster, str(r.model)) for r in run.with_model().collect())
+
+    _, expected = result()
+    monkeypatch.setattr(km, "BROADCAST_CENTROIDS", 0)
+    monkeypatch.setattr(km, "HOT_ROWS", 60)
+    run, found = result()
+    assert found == expected
+    assert [(r.station, r["_parts"]) for r in run.hot.collect()] == [("hot", 6)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Small partitions would be merged, and hide how rows are dealt.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = run.with_model().where("station = 'hot'").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert tasks > 1
