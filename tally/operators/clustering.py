@@ -300,6 +300,7 @@ def kmeans(
     features: str = "features",
     width: int = WIDTH,
     k_column: str | None = None,
+    spread: tuple[str, Sequence[int]] | None = None,
 ) -> KMeansRun:
     """Run the integer k-means; see the module docstring for the rule.
 
@@ -311,7 +312,8 @@ def kmeans(
     rounds the run resumes after the last of them; if that was the last round wanted,
     the finished run is returned. ``k_column`` names a
     column holding each group's own k (at most ``k``), for running several k
-    side by side. ``track_moves`` records, per round and cluster, how many
+    side by side. ``spread`` names a group column and its values: every row is in all of
+    these groups, but is saved and cached once. ``track_moves`` records, per round and cluster, how many
     rows joined the cluster since the previous round.
     """
     group = tuple(group)
@@ -321,8 +323,10 @@ def kmeans(
     # a resumed run read the same rows and row ids, and a lost executor
     # rereads its partition from that table instead of recomputing the input.
     cached = store.once("rows", lambda: rows.withColumn("_row", F.monotonically_increasing_id())).persist()
-    data = cached
+    data = cached.withColumn(spread[0], F.explode(F.array(*[F.lit(v) for v in spread[1]]))) if spread else cached
     forced: DataFrame | None = None
+    # A row that is in several groups can be a seed of one and not of another.
+    seed_key = [spread[0]] if spread else []
 
     if initial is None:
         if order_by is None:
@@ -337,7 +341,7 @@ def kmeans(
             # Only groups with k seed rows are clustered; the group list is a saved table.
             data = data.join(seeds.select(*group).distinct(), list(group), "left_semi")
         start = seeds.select(*group, "cluster", "centroid")
-        forced = seeds.select("_row", F.col("cluster").alias("_forced"))
+        forced = seeds.select(*seed_key, "_row", F.col("cluster").alias("_forced"))
     elif isinstance(initial, DataFrame):
         start = initial.select(*group, F.col("cluster").cast("int"), F.col("centroid").cast("array<bigint>"))
     else:
@@ -373,7 +377,7 @@ def kmeans(
         out = assign(joined_with(frame, model_df, "_model"), "_model", features, width, k_max=k_max,
                      cluster_col=cluster_col, distance_col=own_col).drop("_model")
         if r == 1 and forced is not None:
-            out = out.join(F.broadcast(forced) if small else forced, "_row", "left")
+            out = out.join(F.broadcast(forced) if small else forced, [*seed_key, "_row"], "left")
             # A seed row is at distance zero from its own seed on its non-blank positions.
             out = (
                 out.withColumn(cluster_col, F.coalesce(F.col("_forced"), F.col(cluster_col)))

@@ -8,6 +8,8 @@ final cast; the truncated mean is an exact integer division of that sum.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -88,17 +90,19 @@ def maximum(values: DataFrame) -> DataFrame:
     return maximum_of(totals(values))
 
 
-def sort_values(values: DataFrame, path: str, tiebreak: Column | None = None) -> DataFrame:
+def sort_values(
+    values: DataFrame, path: str, tiebreak: Column | None = None, write: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
     """``(position, value)`` ascending, duplicates kept, positions from 1.
 
     ``tiebreak`` (for instance a hash of line id and token position) lets the
     range partitioner split a value that occurs very often. Only the value
-    and the tie-break hash cross the shuffle.
+    and the tie-break hash cross the shuffle. ``write`` gets the sorted values as well.
     """
     if tiebreak is None:
-        return with_position(values.select("value"), [F.col("value")], path).select("position", "value")
+        return with_position(values.select("value"), [F.col("value")], path, write=write).select("position", "value")
     slim = values.select("value", tiebreak.alias("_tb"))
-    return with_position(slim, [F.col("value")], path, F.col("_tb")).select("position", "value")
+    return with_position(slim, [F.col("value")], path, F.col("_tb"), write).select("position", "value")
 
 
 def stats_by(df: DataFrame, by: str, col: str = "line") -> DataFrame:

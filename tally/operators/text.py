@@ -9,6 +9,8 @@ heap (``TakeOrderedAndProject``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,13 +42,13 @@ def word_count_by(df: DataFrame, by: str, col: str = "line") -> DataFrame:
     return words(df, col, (by,)).groupBy(by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def sort_by_count(counts: DataFrame, path: str) -> DataFrame:
+def sort_by_count(counts: DataFrame, path: str, write: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """``(position, n, word)`` by ascending count, ties by word in code-point order.
 
     Spark's default string collation compares UTF-8 bytes, which orders as
-    code points do. The ranked table is saved under ``path``.
+    code points do. The ranked table is saved under ``path``; ``write`` gets the sorted rows as well.
     """
-    ranked = with_position(counts.select("n", "word"), [F.col("n"), F.col("word")], path)
+    ranked = with_position(counts.select("n", "word"), [F.col("n"), F.col("word")], path, write=write)
     return ranked.select("position", "n", "word")
 
 

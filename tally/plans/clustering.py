@@ -183,12 +183,18 @@ def kmeans_round_history(spark: SparkSession, folder: str, rounds: int = 30) ->
 def kmeans_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(range(2, 9)), rounds: int = 30) -> DataFrame:
     """Final cost and empty clusters for each k, all k run side by side.
 
-    The rows are replicated once per k (a factor fixed by the parameter) and
-    each k is one group of a grouped run, so one job per round serves every k.
+    Each k is one group of a grouped run, so one job per round serves every k. The rows are
+    saved and cached once, whatever the number of ks.
     """
-    rows = _profiles(spark, folder).withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
     run = km.kmeans(
-        rows, fresh_dir(spark, "kmeans_k_sweep"), order_by=seed_order(), k=max(ks), rounds=rounds, group=("k",), k_column="k"
+        _profiles(spark, folder),
+        fresh_dir(spark, "kmeans_k_sweep"),
+        order_by=seed_order(),
+        k=max(ks),
+        rounds=rounds,
+        group=("k",),
+        k_column="k",
+        spread=("k", ks),
     )
     final = run.model.select("k", "cluster", "centroid", "members")
     labelled = run.labelled.select("k", "cluster", "features")
@@ -316,6 +322,5 @@ def readings_to_cluster_report(
         profiles, f"{out}/models", order_by=(F.desc("day"), F.asc("reading_id")), rounds=rounds
     )
     labelled = run.labelled.select(F.lit(0).cast("bigint").alias("run_id"), "cluster", "day", "features")
-    rep = report(labelled, f"{out}/report")
-    write_lines(rep.orderBy("position"), report_rows(rep), f"{out}/text")
+    rep = report(labelled, f"{out}/report", lambda rows: write_lines(rows, report_rows(rows), f"{out}/text"))
     return rep.select("cluster", "day", "features", "position")

@@ -8,6 +8,8 @@ rows to one reducer in the original jobs; it is kept in the text layout.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,10 +111,10 @@ FROM ({VALUES_SQL}) WHERE value IS NOT NULL
 """
 
 
-def _sorted(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def _sorted(spark: SparkSession, folder: str, out: str, write: Callable[[DataFrame], None] | None = None) -> DataFrame:
     toks = ints.integer_tokens(_lines(spark, folder))
     valid = toks.where(F.col("valid"))
-    return ints.sort_values(valid, f"{out}/sorted", F.xxhash64("line_id", "pos"))
+    return ints.sort_values(valid, f"{out}/sorted", F.xxhash64("line_id", "pos"), write)
 
 
 def integer_sort(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +122,7 @@ def integer_sort(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "integer_sort")
     toks = ints.integer_tokens(_lines(spark, folder))
     toks.where(~F.col("valid")).select("line_id", "pos", "token").write.parquet(f"{out}/quarantine")
-    ranked = _sorted(spark, folder, out)
-    write_key_values(ranked.orderBy("position"), f"{out}/text", F.lit(""), "value")
-    return ranked
+    return _sorted(spark, folder, out, lambda rows: write_key_values(rows, f"{out}/text", F.lit(""), "value"))
 
 
 SORTED_INTEGER_LINES_SQL = f"""

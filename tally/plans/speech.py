@@ -70,9 +70,8 @@ def word_frequency_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Counts saved as text, read back, ranked by ascending frequency and saved as ``n<TAB>word``."""
     out = fresh_dir(spark, "word_frequency_sort")
     write_key_values(text.word_count(_lines(spark, folder)), f"{out}/counts", "word", "n")
-    ranked = text.sort_by_count(read_counts(spark, f"{out}/counts"), f"{out}/ranked")
-    write_key_values(ranked.orderBy("position"), f"{out}/text", "n", "word")
-    return ranked
+    counts = read_counts(spark, f"{out}/counts")
+    return text.sort_by_count(counts, f"{out}/ranked", lambda rows: write_key_values(rows, f"{out}/text", "n", "word"))
 
 
 TOKEN_SORT_SQL = f"SELECT word FROM ({TOKENS_SQL}) ORDER BY word"

@@ -15,6 +15,7 @@ from tally.operators import text
 from tally.operators import integers as ints
 from tally.sources.storage import fresh_dir
 from tally.sources.tables import load
+from tally.sources.text import write_key_values
 
 
 def plan(df) -> str:
@@ -92,3 +93,20 @@ def test_per_group_seeds_limit_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in shown and "Partial" in shown
     per = {r["station"]: sorted(x["cluster"] for x in seeds.collect() if x["station"] == r["station"]) for r in seeds.select("station").distinct().collect()}
     assert all(v == [0, 1, 2, 3] for v in per.values())
+
+
+def test_positions_and_text_come_from_one_sort(spark, sf001):
+    out, plans = fresh_dir(spark, "one_sort"), []
+
+    def write(rows):
+        plans.append(plan(rows))
+        write_key_values(rows, f"{out}/text", "n", "word")
+
+    counts = text.word_count(load(spark, sf001, "speech_lines"))
+    ranked = text.sort_by_count(counts, f"{out}/ranked", write)
+    outside, kept = plans[0].split("InMemoryRelation")
+    assert "Exchange" not in outside and kept.count("Exchange rangepartitioning") == 1
+    assert "rangepartitioning" not in plan(ranked)
+    files = sorted(f for f in os.listdir(f"{out}/text") if f.startswith("part-"))
+    lines = "".join(open(f"{out}/text/{f}", encoding="utf-8", newline="").read() for f in files).split("\n")[:-1]
+    assert lines == [f"{r.n}\t{r.word}" for r in sorted(ranked.collect())]
