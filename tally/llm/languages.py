@@ -6,7 +6,8 @@ holds that position's bit for each of them, so the words at an n-gram's position
 AND, name all languages that contain it. A text is scored by how many of its n-grams each language has,
 less what the filter's known rate of false positives would give by chance.
 
-Learning counts n-grams over all labelled documents. What it keeps grows with the languages only.
+Learning counts n-grams over all labelled documents, each by its own bytes. It keeps those that a
+share of a language's documents have, so the filters grow with the languages and not with the corpus.
 """
 
 from __future__ import annotations
@@ -24,9 +25,13 @@ from tally.llm.frames import without
 from tally.llm.words import flat, mixed, slices
 
 GRAM = 4
-COUNTERS = 1 << 17
-POSITIONS = 1 << 20
+# Filter positions for each n-gram of the language with the most, and hashes of an n-gram.
+ROOM = 16
 HASHES = 2
+# Most (language, n-gram) pairs that a task counts before it hands them on.
+PAIRS = 1 << 20
+# Counts a language's documents among its n-grams, none of which has this number.
+DOCUMENTS = 0
 COMMON = 0.01
 WORD_BITS = 64
 
@@ -35,9 +40,9 @@ _LETTER = np.array([c if c >= 0x80 or chr(c).islower() else ord(chr(c).lower())
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number from 0 to ``COUNTERS`` - 1 for each n-gram of the texts, and the text it is in.
+    """The n-grams of the texts, each the number that its four bytes make, and the text it is in.
 
-    N-grams of bytes, upper case as lower; those with more than one blank are left out.
+    Upper case counts as lower; n-grams with more than one blank are left out.
     """
     data, offsets = flat(texts)
     if len(data) < GRAM:
@@ -50,7 +55,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         blanks += letters[k : k + size] == 0x20
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     use = (blanks < 2) & (text[:size] == text[GRAM - 1 :])
-    return (mixed(gram[use]) >> np.uint64(47)).astype(np.int64), text[:size][use]
+    return gram[use].astype(np.int64), text[:size][use]
 
 
 @dataclass
@@ -62,28 +67,30 @@ class Filters:
 
     @classmethod
     def of(cls, languages: list[str], grams: list[np.ndarray]) -> Filters:
-        words = np.zeros((-(-len(languages) // WORD_BITS), POSITIONS), np.uint64)
+        most = max([1, *map(len, grams)])
+        words = np.zeros((-(-len(languages) // WORD_BITS), 1 << (ROOM * most - 1).bit_length()), np.uint64)
         for k, own in enumerate(grams):
-            for place in cls.positions(own):
+            for place in cls.positions(own, words.shape[1]):
                 words[k // WORD_BITS, place] |= np.uint64(1 << k % WORD_BITS)
         return cls(languages, words)
 
     @staticmethod
-    def positions(grams: np.ndarray) -> list[np.ndarray]:
+    def positions(grams: np.ndarray, size: int) -> list[np.ndarray]:
+        """Where an n-gram's bits are in a filter of ``size`` positions, a power of two."""
         spread = mixed(grams.astype(np.uint64) + np.uint64(1))
-        return [((spread >> np.uint64(20 * k)) % np.uint64(POSITIONS)).astype(np.int64) for k in range(HASHES)]
+        return [((spread >> np.uint64(32 * k)) & np.uint64(size - 1)).astype(np.int64) for k in range(HASHES)]
 
     def false_rate(self) -> np.ndarray:
         """How often each filter holds an n-gram that was never put in."""
         places = [divmod(k, WORD_BITS) for k in range(len(self.languages))]
         return np.array([np.mean(self.words[row] >> np.uint64(bit) & np.uint64(1)) for row, bit in places]) ** HASHES
 
-    def table(self) -> np.ndarray:
-        """For every 64 languages, and each n-gram number, those that have it."""
-        first, *rest = self.positions(np.arange(COUNTERS))
+    def having(self, grams: np.ndarray) -> np.ndarray:
+        """For every 64 languages, and each n-gram, a word with the bits of those that have it."""
+        first, *rest = self.positions(grams, self.words.shape[1])
         found = self.words[:, first]
         for place in rest:
-            found = found & self.words[:, place]
+            found &= self.words[:, place]
         return found
 
 
@@ -94,26 +101,32 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", common: float
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, np.ndarray] = {}
+        codes: dict[str, int] = {}
+        keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def counted() -> pa.RecordBatch:
+            langs = pa.DictionaryArray.from_arrays(pa.array(keys >> 32, pa.int32()), pa.array(list(codes), pa.string()))
+            return pa.RecordBatch.from_pydict({"lang": langs.cast(pa.string()), "gram": keys & 0xFFFFFFFF, "n": n})
+
         for batch in batches:
             for part in slices(batch, "text"):
                 gram, doc = _grams(part["text"])
-                pairs = np.unique(doc * COUNTERS + gram)
-                names = part["lang"].to_pylist()
-                codes = {name: k for k, name in enumerate(dict.fromkeys(names))}
-                of = np.array([codes[n] for n in names])
-                for name, k in codes.items():
-                    own = np.bincount(pairs[of[pairs // COUNTERS] == k] % COUNTERS, minlength=COUNTERS + 1)
-                    own[COUNTERS] = (of == k).sum()
-                    seen[name] = seen.get(name, 0) + own
-        for name, own in seen.items():
-            used = np.flatnonzero(own)
-            yield pa.RecordBatch.from_pydict({"lang": [name] * len(used), "gram": used, "n": own[used]})
+                pairs = np.unique(doc << 32 | gram)
+                of = np.array([codes.setdefault(name, len(codes)) for name in part["lang"].to_pylist()], np.int64)
+                new = np.concatenate([of << 32 | DOCUMENTS, of[pairs >> 32] << 32 | pairs & 0xFFFFFFFF])
+                every, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([n, np.ones(len(new), np.int64)])).astype(np.int64)
+                keys = every
+                if len(keys) > PAIRS:
+                    yield counted()
+                    codes, keys, n = {}, keys[:0], n[:0]
+        if len(keys):
+            yield counted()
 
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    sizes = F.broadcast(counts.filter(F.col("gram") == COUNTERS).select("lang", F.col("n").alias("docs")))
-    kept = counts.join(sizes, "lang").filter((F.col("n") >= common * F.col("docs")) & (F.col("gram") < COUNTERS))
+    sizes = F.broadcast(counts.filter(F.col("gram") == DOCUMENTS).select("lang", F.col("n").alias("docs")))
+    kept = counts.join(sizes, "lang").filter((F.col("n") >= common * F.col("docs")) & (F.col("gram") != DOCUMENTS))
     rows = kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).orderBy("lang").collect()
     return Filters.of([r["lang"] for r in rows], [np.array(r["grams"], np.int64) for r in rows])
 
@@ -129,16 +142,15 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
     columns, names = docs.columns, np.array([*filters.languages, "und"], object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, chance = filters.table(), filters.false_rate()
+        chance = filters.false_rate()
         for batch in batches:
             for part in slices(batch, text):
                 gram, doc = _grams(part[text])
                 n = np.bincount(doc, minlength=part.num_rows)
                 share = np.zeros((part.num_rows, len(chance) + 1))
+                having = filters.having(gram)
                 for k, rate in enumerate(chance):
-                    if k % WORD_BITS == 0:
-                        having = table[k // WORD_BITS][gram]
-                    hits = np.bincount(doc[(having >> np.uint64(k % WORD_BITS) & np.uint64(1)).astype(bool)], minlength=part.num_rows)
+                    hits = np.bincount(doc[(having[k // WORD_BITS] >> np.uint64(k % WORD_BITS) & np.uint64(1)).astype(bool)], minlength=part.num_rows)
                     share[:, k] = np.clip((hits / np.maximum(n, 1) - rate) / (1 - rate), 0, 1)
                 lettered = pc.match_substring_regex(part[text], r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
                 best = np.where(lettered & (len(chance) > 0), share[:, : max(1, len(chance))].argmax(axis=1), len(chance))

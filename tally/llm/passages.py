@@ -2,10 +2,11 @@
 
 A passage repeats if ``window`` consecutive words of it also stand in a document with a
 smaller id. Comparing all long windows at once would move one key per word of the corpus
-with its document. The search therefore starts with windows of about half the length and
-moves bare keys only. Windows repeated at one length are extended to (at most) twice that
-length, and only they travel at the next level, until the wanted length is reached or no
-candidate survives. The last level also says which document comes first.
+with its document. The search therefore starts with windows of a few words and moves only half
+a key for each: two that agree by chance are candidates too many, which the next level
+tells apart. Windows repeated at one length are extended to twice that length, and only they
+travel at the next level, until the wanted length is reached or no candidate survives. The last
+level moves whole keys and also says which document comes first.
 
 Documents are dealt to chunks of a few megabytes. A chunk sends each distinct key once,
 so a passage that a third of all documents share costs one key per chunk, and it gets back
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from tally.llm import words as W
 from tally.llm.frames import chunk_of, unused, without
 
-FIRST_WINDOW = 7
+FIRST_WINDOW = 4
 _LAST = np.iinfo(np.int64).max
 
 
@@ -94,11 +95,13 @@ def _sender(level: int, text: str, ids: str, chunk: str, sizes: list[int], n: in
         opens = np.flatnonzero(np.diff(slots, prepend=np.uint64(n)))
         ends = [*opens[1:], len(slots)]
         number = table[chunk][0].as_py()
+        # A slot gets about a million keys at any size of the corpus, so half a key tells nearly all apart.
+        keys = own.distinct if level == len(sizes) - 1 else own.distinct.astype(np.uint32)
         return pa.table(
             {
                 "slot": pa.array(slots[opens].astype(np.int64)),
                 "chunk": pa.array(np.full(len(opens), number, np.int64)),
-                "keys": pa.array([own.distinct[a:b].tobytes() for a, b in zip(opens, ends)], pa.binary()),
+                "keys": pa.array([keys[a:b].tobytes() for a, b in zip(opens, ends)], pa.binary()),
                 "earliest": pa.array([own.earliest[a:b].tobytes() for a, b in zip(opens, ends)], pa.binary()),
             }
         )
@@ -111,7 +114,7 @@ def _answerer(level: int, last: bool):
     """A function that tells each chunk which of its keys other chunks have (at the last level: earlier)."""
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        keys = [np.frombuffer(k, np.uint64 if last else np.uint32) for k in table["keys"].to_pylist()]
         sizes = np.array([len(k) for k in keys])
         joined = np.concatenate(keys)
         order = np.argsort(joined, kind="stable")

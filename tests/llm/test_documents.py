@@ -197,6 +197,27 @@ def test_many_languages_are_told_apart(spark):
     assert all(r.lang == r.lang_pred for r in languages.identify(table.filter("doc_id = 3"), filters).collect())
 
 
+def test_filters_hold_the_common_letter_groups_of_each_language(spark, monkeypatch):
+    monkeypatch.setattr(languages, "PAIRS", 50)  # tasks hand on their counts many times
+    letter = str.maketrans("0123456789", "abcdefghij")
+    rows = [(" ".join(words(k * 2 + (lang == "aa"), 30)).translate(letter) + ("é ß!" if lang == "aa" else " End. "), lang) for k in range(40) for lang in ("aa", "bb")]
+    filters = languages.learn(spark.createDataFrame([*rows, (None, "aa"), ("text", None)], "text string, lang string").repartition(3), common=0.1)
+
+    def groups(text: str) -> set[int]:
+        letters = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in text.encode())
+        return {int.from_bytes(letters[i : i + 4], "big") for i in range(len(letters) - 3) if letters[i : i + 4].count(32) < 2}
+
+    some = np.random.default_rng(1).integers(2**31, 2**32, 200_000)
+    for k, lang in enumerate(filters.languages):
+        documents_with = Counter(g for text, own in rows if own == lang for g in groups(text))
+        common = np.array([g for g, n in documents_with.items() if n >= 4])
+        assert len(common) and (filters.having(common)[0] >> np.uint64(k) & np.uint64(1)).all()
+        every = np.array([*documents_with, *(g for text, own in rows if own != lang for g in groups(text))])
+        others = np.setdiff1d(np.concatenate([every, some]), common)
+        wrong = np.mean(filters.having(others)[0] >> np.uint64(k) & np.uint64(1))
+        assert abs(wrong - filters.false_rate()[k]) < 0.004
+
+
 def test_language_model_beats_word_counts(docs, spark):
     rows = [(k, " ".join(["a b c d" if (k + i) % 2 else "e f g h" for i in range(20)])) for k in range(1000)]
     table = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1).withColumn("learns", F.col("doc_id") % 5 > 0)
