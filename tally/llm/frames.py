@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from tally.sources.storage import work_dir
 
 CHUNK_BYTES = 4_000_000
+BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def without(docs: DataFrame, *names: str) -> DataFrame:
@@ -50,6 +54,21 @@ def checkpointed(df: DataFrame, parts: int | None = None) -> DataFrame:
     return (df.coalesce(parts) if parts else df).checkpoint()
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> Iterator[None]:
+    """Jobs started inside hand rows to Python in batches of about ``size`` bytes.
+
+    Spark's usual batch is 10,000 rows. With whole texts, or pairs of them, that is a lot of memory
+    for each running task, on both sides. The session's own setting is put back at the end.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder; the session's setting is put into effect if it is not yet."""
     context = spark.sparkContext

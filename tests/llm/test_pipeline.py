@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import corpus_pipeline
+from tally.llm.frames import small_batches
 
 
 def prose(k: int, n: int) -> str:
@@ -35,3 +36,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert passage in cut[24] and passage not in cut[25] and prose(32, 80) in cut[25]
     for r in docs.collect():
         assert r.decoded_sha256 == hashlib.sha256((cut[r.doc_id] or "").encode()).hexdigest()
+
+
+def test_small_batches_put_the_setting_back(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    with small_batches(spark, 1000):
+        sizes = spark.range(2000, numPartitions=1).mapInPandas(lambda parts: (p.assign(id=len(p))[:1] for p in parts), "id long")
+        assert max(r.id for r in sizes.collect()) < 2000
+    assert spark.conf.get(name) == before
