@@ -161,3 +161,24 @@ def test_a_hot_group_is_dealt_to_several_tasks(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert tasks > 1
+
+
+def test_rows_of_one_file_are_dealt_to_several_tasks(spark):
+    store = fresh_dir(spark, "dealt")
+    km.kmeans(frame(spark, TWO_ROUNDS * 9).coalesce(1), store, order_by=[F.col("id")], rounds=1, width=2)
+    rows = km.ModelStore(spark, store).once("rows", None)
+    assert len(rows.inputFiles()) > 1
+
+
+def test_a_sweep_equals_separate_runs(spark):
+    # Made-up rows with blanks, short and long vectors and large values.
+    odd = [("h", [None, 7]), ("i", [3]), ("j", [1 << 30, 4, 9]), ("k", None), ("l", [])]
+    df = frame(spark, TWO_ROUNDS + odd)
+    options = {"order_by": [F.col("id")], "rounds": 4, "width": 2}
+    sweep = km.kmeans(df, fresh_dir(spark, "sweep"), k=20, group=("k",), k_column="k", spread=("k", (2, 3, 20)), **options)
+    labels = {(r["k"], r["id"]): r["cluster"] for r in sweep.labelled.select("k", "id", "cluster").collect()}
+    assert {k for k, _ in labels} == {2, 3}  # there are too few rows for 20 clusters
+    for k in (2, 3):
+        alone = km.kmeans(df, fresh_dir(spark, "alone"), k=k, **options)
+        assert {r["id"]: r["cluster"] for r in alone.labelled.collect()} == {i: c for (n, i), c in labels.items() if n == k}
+        assert sorted((r["cluster"], r["centroid"]) for r in sweep.model.where(F.col("k") == k).collect()) == alone.final
