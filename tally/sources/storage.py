@@ -196,12 +196,15 @@ class ChangeTable:
     """A keyed table kept as a list of changes.
 
     A batch appends only the rows that it adds or replaces, however large the table is. Readers
-    take for each key the row with the latest ``version`` (a list of columns), so the order of
-    the batches doesn't matter. After every ``compact_after`` batches the table is written anew in
-    one piece, which bounds what a reader has to go through.
+    take for each key the row with the latest ``version`` (a list of columns), or without one add
+    up the other columns, so the order of the batches doesn't matter. After ``compact_after``
+    batches the table is written anew in one piece, and again whenever it has grown by half. That
+    bounds what a reader has to go through, and all rewriting to a few times the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], version: list[str], compact_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: list[str], version: list[str] | None = None, compact_after: int = 50
+    ):
         self.spark = spark
         self.log = CommitLog(spark, root)
         self.schema, self.keys, self.version = schema, keys, version
@@ -209,8 +212,12 @@ class ChangeTable:
 
     def _live(self) -> list[str]:
         """Folders from the last compaction on."""
+        return self._since_whole(self.log.entries())
+
+    @staticmethod
+    def _since_whole(entries: list) -> list[str]:
         live: list[str] = []
-        for entry in self.log.entries():
+        for entry in entries:
             live = [entry["folder"]] if entry["tag"] == "whole" else [*live, entry["folder"]]
         return live
 
@@ -220,7 +227,9 @@ class ChangeTable:
         if any(e["tag"] == tag for e in entries):
             return
         self._write(changes, tag, len(entries))
-        if len(self._live()) > self.compact_after:
+        live = len(self._since_whole(entries)) + 1
+        batches = sum(e["tag"] != "whole" for e in entries) + 1
+        if live > self.compact_after and 3 * live > batches:
             self._write(self.read(), "whole", len(entries) + 1)
 
     def _write(self, rows: DataFrame, tag: str, version: int) -> None:
@@ -234,5 +243,7 @@ class ChangeTable:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*live)
         rest = [c for c in rows.columns if c not in self.keys]
+        if self.version is None:
+            return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in rest]).select(*rows.columns)
         best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.struct(*self.version)).alias("_best"))
         return best.select(*self.keys, "_best.*").select(*rows.columns)

@@ -7,7 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.sources.storage import VersionedTable
+from tally.sources.storage import ChangeTable, VersionedTable
+
+
+# Without a number of files, a micro-batch takes what has arrived, up to this size.
+BATCH_BYTES = 1 << 30
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,6 +26,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # "[t]" turns the path into a glob that matches the file or folder itself.
     return reader.parquet(path[:-1] + "[t]")
 
@@ -59,6 +65,16 @@ class UpsertSink:
             return self.empty(spark)
 
 
+def append_batches(rows: DataFrame, table: ChangeTable, changes: Callable[[DataFrame], DataFrame], checkpoint: str) -> DataFrame:
+    """Add ``changes(batch)`` of every available micro-batch to ``table``, each once, and read the table."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.append(changes(batch), f"batch{batch_id}")
+
+    run_available(rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return table.read()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until a query started with ``availableNow`` has drained its input."""
     query.awaitTermination()

@@ -17,8 +17,9 @@ from tally.functions.integers import integer_value
 from tally.functions.text import tokens
 from tally.operators import clustering as km
 from tally.operators import readings as rd
-from tally.sources.storage import ChangeTable, PartitionedTable, fresh_dir
-from tally.streaming.core import UpsertSink, run_available, stream_table
+from tally.operators.text import word_count
+from tally.sources.storage import ChangeTable, fresh_dir
+from tally.streaming.core import UpsertSink, append_batches, run_available, stream_table
 
 
 def _folders(spark: SparkSession, label: str, out: str | None) -> tuple[str, str]:
@@ -26,67 +27,42 @@ def _folders(spark: SparkSession, label: str, out: str | None) -> tuple[str, str
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def _replace_keys(keys: list[str]):
-    """Merge that replaces the rows of the keys present in the batch."""
+def streaming_word_count(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Running word counts: every micro-batch adds its own counts to a saved table.
 
-    def merge(current: DataFrame, changed: DataFrame) -> DataFrame:
-        return current.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*current.columns))
-
-    return merge
-
-
-def streaming_word_count(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
-    """Running word counts: a stateful aggregate whose updated rows are upserted per batch.
-
-    In update mode each changed word arrives with its full current count,
-    so replacing those words is idempotent. The result table is split into
-    hash buckets of the word, and only touched buckets are rewritten.
+    A batch costs what its lines cost, however many words were counted before. Its counts are
+    tagged with its id, so a batch replayed after a restart is not counted again.
     """
     result, checkpoint = _folders(spark, "streaming_word_count", out)
     lines = stream_table(spark, folder, "speech_lines", files_per_batch)
-    counts = lines.select(F.explode(tokens(F.col("line"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    table = PartitionedTable(spark, result, "pmod(xxhash64(word), 16)", "word string, n bigint")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, _replace_keys(["word"]))
-
-    q = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(q)
-    return table.read()
+    return append_batches(lines, ChangeTable(spark, result, "word string, n bigint", ["word"]), word_count, checkpoint)
 
 
 def hourly_word_counts_stream(
-    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Token counts per UTC hour of ingestion; late rows still count in their hour.
 
     There is no watermark: lines may arrive in any order and years late, and
-    each is counted.
-    Updated (hour, word) rows replace their old values in a table split by
-    the month of the hour, so a late row rewrites only its own month.
+    each is counted. The windows are kept in a saved table, to which every micro-batch adds
+    its counts, once.
     """
     result, checkpoint = _folders(spark, "hourly_word_counts", out)
     lines = stream_table(spark, folder, "speech_lines", files_per_batch)
-    words = lines.select(F.window("ingested_at", "1 hour").alias("w"), F.explode(tokens(F.col("line"))).alias("word"))
-    counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), "word", "n"
-    )
-    table = PartitionedTable(
-        spark, result, "date_format(window_start, 'yyyy-MM')", "window_start timestamp, word string, n bigint"
-    )
+    schema = "window_start timestamp, word string, n bigint"
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, _replace_keys(["window_start", "word"]))
+    def counts(batch: DataFrame) -> DataFrame:
+        words = batch.select(F.window("ingested_at", "1 hour").alias("w"), F.explode(tokens(F.col("line"))).alias("word"))
+        hourly = words.select(F.col("w.start").alias("window_start"), "word").groupBy("window_start", "word")
+        return hourly.agg(F.count(F.lit(1)).alias("n"))
 
-    q = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(q)
-    return table.read()
+    return append_batches(lines, ChangeTable(spark, result, schema, ["window_start", "word"]), counts, checkpoint)
 
 
 TOTAL_SCHEMA = "valid_tokens bigint, total decimal(38,0)"
 
 
-def streaming_integer_total(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def streaming_integer_total(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running count and 64-bit total of valid integer tokens; invalid tokens quarantined.
 
     Each micro-batch writes its invalid tokens to its own quarantine folder
@@ -121,7 +97,7 @@ def streaming_integer_total(spark: SparkSession, folder: str, out: str | None =
 
 
 def readings_stream_extract(
-    spark: SparkSession, folder: str, station: str = "Veldor", measure: str = "PM2.5", out: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, station: str = "Veldor", measure: str = "PM2.5", out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """One station's measure, cells cleaned, appended through the exactly-once file sink."""
     result, checkpoint = _folders(spark, "readings_stream_extract", out)
@@ -139,7 +115,7 @@ LATEST_COLUMNS = ["day", "station", "measure", "reading_id", "cells", "received_
 
 
 
-def readings_stream_upsert(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def readings_stream_upsert(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Latest-version readings kept current by an upsert per micro-batch.
 
     A delivery replaces its key's row only if it is later (ties: larger
@@ -165,7 +141,7 @@ STATS_SCHEMA = (
 )
 
 
-def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per-key statistics of the latest delivery, replaced when a later delivery arrives.
 
     The state is the statistics table itself, partitioned by month: each row
@@ -193,7 +169,7 @@ def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | N
 
 
 def profile_stream_assign(
-    spark: SparkSession, folder: str, run_name: str = "valley-2021", out: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, run_name: str = "valley-2021", out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Label streamed profiles against a fixed saved model; labels appended exactly once."""
     from tally.plans.clustering import saved_model
@@ -216,7 +192,7 @@ def readings_stream_day_labels(
     measure: str = "PM2.5",
     run_name: str = "valley-2021",
     out: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Every station's days, labelled with their cluster of a saved model as readings stream in.
 
