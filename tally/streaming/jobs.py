@@ -108,31 +108,22 @@ def readings_stream_extract(
     return spark.read.parquet(result)
 
 
-# Curated tables are partitioned by the month of their day.
-MONTH = "substring(day, 1, 7)"
 LATEST_SCHEMA = "day string, station string, measure string, reading_id bigint, cells array<string>, received_at timestamp"
 LATEST_COLUMNS = ["day", "station", "measure", "reading_id", "cells", "received_at"]
-
+VERSION = ["received_at", "reading_id"]
 
 
 def readings_stream_upsert(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Latest-version readings kept current by an upsert per micro-batch.
 
     A delivery replaces its key's row only if it is later (ties: larger
-    reading id), so the result does not depend on arrival order. The table is
-    partitioned by month and each batch rewrites only the months it touches; the
-    merge is idempotent, so a batch replayed after a restart changes nothing.
+    reading id), so the result does not depend on arrival order. A batch appends the latest
+    delivery of each key that it brings; a batch replayed after a restart changes nothing.
     """
     result, checkpoint = _folders(spark, "readings_stream_upsert", out)
     rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
-    table = PartitionedTable(spark, result, MONTH, LATEST_SCHEMA)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*LATEST_COLUMNS), lambda cur, b: rd.merge_latest(cur, b).select(*LATEST_COLUMNS))
-
-    q = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(q)
-    return table.read()
+    table = ChangeTable(spark, result, LATEST_SCHEMA, list(rd.KEY), VERSION)
+    return append_batches(rows, table, lambda batch: rd.latest_version(batch.select(*LATEST_COLUMNS)).select(*LATEST_COLUMNS), checkpoint)
 
 
 STATS_SCHEMA = (
@@ -144,28 +135,19 @@ STATS_SCHEMA = (
 def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per-key statistics of the latest delivery, replaced when a later delivery arrives.
 
-    The state is the statistics table itself, partitioned by month: each row
-    carries the version (received time, reading id) it was computed from,
-    and a batch row replaces it only when newer.
+    The state is the statistics table itself: each row carries the version (received time,
+    reading id) it was computed from. A batch appends the statistics of what it brings, and
+    each key's latest version counts.
     """
     result, checkpoint = _folders(spark, "streaming_station_daily_stats", out)
     rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
-    cols = [*rd.KEY, "hours", "total", "mean", "maximum", "received_at", "reading_id"]
-    table = PartitionedTable(spark, result, MONTH, STATS_SCHEMA)
+    cols = [*rd.KEY, "hours", "total", "mean", "maximum", *VERSION]
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = rd.latest_version(batch.select("day", "station", "measure", "reading_id", "cells", "received_at"))
-        stats = rd.daily_stats(latest, keep=("received_at", "reading_id"))
-        both = current.unionByName(stats.select(*cols))
-        best = both.groupBy(*rd.KEY).agg(F.max_by(F.struct(*cols), F.struct("received_at", "reading_id")).alias("b"))
-        return best.select("b.*")
+    def stats(batch: DataFrame) -> DataFrame:
+        return rd.daily_stats(rd.latest_version(batch.select(*LATEST_COLUMNS)), keep=tuple(VERSION)).select(*cols)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, merge)
-
-    q = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(q)
-    return table.read().select("day", "station", "measure", "hours", "total", "mean", "maximum")
+    found = append_batches(rows, ChangeTable(spark, result, STATS_SCHEMA, list(rd.KEY), VERSION), stats, checkpoint)
+    return found.drop(*VERSION)
 
 
 def profile_stream_assign(
@@ -196,21 +178,18 @@ def readings_stream_day_labels(
 ) -> DataFrame:
     """Every station's days, labelled with their cluster of a saved model as readings stream in.
 
-    The stream's state holds the latest delivery of each day. A batch passes on only the days that it
-    brings or corrects; these are labelled and appended to a saved table, where each day's latest
-    label counts. A stopped stream goes on if it gets the same ``out``.
+    A batch labels the latest delivery of each day that it brings or corrects and appends the labels
+    to a saved table, where each day's latest delivery counts. A stopped stream goes on if it gets the same ``out``.
     """
     from tally.plans.clustering import saved_model
 
     model = saved_model(spark, folder, run_name)
     result, checkpoint = _folders(spark, "readings_stream_day_labels", out)
-    latest = rd.latest_version(stream_table(spark, folder, "hourly_readings", files_per_batch), measure)
-    profiles = rd.to_profiles(latest.select("station", "day", "reading_id", "received_at", "cells"))
-    table = ChangeTable(spark, result, LABELS_SCHEMA, ["station", "day"], ["received_at", "reading_id"])
+    rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
+    table = ChangeTable(spark, result, LABELS_SCHEMA, ["station", "day"], VERSION)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.append(km.assign(batch, model).drop("features"), f"batch{batch_id}")
+    def labels(batch: DataFrame) -> DataFrame:
+        latest = rd.latest_version(batch, measure).select("station", "day", "reading_id", "received_at", "cells")
+        return km.assign(rd.to_profiles(latest), model).drop("features")
 
-    q = profiles.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_available(q)
-    return table.read().drop("received_at")
+    return append_batches(rows, table, labels, checkpoint).drop("received_at")

@@ -155,3 +155,23 @@ def test_changes_are_compacted_and_not_repeated(spark):
         table.append(spark.createDataFrame([(batch % 3, batch, batch), (9, -batch, 9 - batch)], "k int, v int, at int"), f"batch{batch}")
     assert sorted(tuple(r) for r in table.read().collect()) == [(0, 6, 6), (1, 4, 4), (2, 5, 5), (9, 0, 9)]
     assert len(table._live()) <= 4 and sum(e["tag"] == "whole" for e in table.log.entries()) == 2
+
+
+def test_a_batch_appends_only_what_it_brings(spark):
+    # Made-up deliveries and lines: four files, each with one new day, correction or word.
+    data = fresh_dir(spark, "appended")
+    schema = "reading_id long, day string, station string, measure string, cells array<string>, file_name string, received_at timestamp"
+    for i in range(4):
+        t = dt.datetime(2022, 1, 1 + i)
+        readings = [(i, f"2022/01/0{i % 3}", "A", "PM2.5", [str(i)], "f", t)]
+        spark.createDataFrame(readings, schema).coalesce(1).write.mode("append").parquet(f"{data}/hourly_readings.parquet")
+        spark.createDataFrame([(i, "doc", i, t, f"a w{i}")], SCHEMA).coalesce(1).write.mode("append").parquet(f"{data}/speech_lines.parquet")
+    for job, appended, rows in (
+        (jobs.streaming_word_count, 8, 5),
+        (jobs.hourly_word_counts_stream, 8, 8),
+        (jobs.readings_stream_upsert, 4, 3),
+        (jobs.streaming_station_daily_stats, 4, 3),
+    ):
+        out = fresh_dir(spark, "appended-out")
+        assert job(spark, data, out=out, files_per_batch=1).count() == rows
+        assert spark.read.parquet(f"{out}/result/data/*").count() == appended
