@@ -10,10 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.sources.storage import ChangeTable, VersionedTable
 
 
-# Without a number of files, a micro-batch takes what has arrived, up to this size.
-BATCH_BYTES = 1 << 30
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream with its stored schema.
 
@@ -26,8 +22,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # "[t]" turns the path into a glob that matches the file or folder itself.
     return reader.parquet(path[:-1] + "[t]")
 
