@@ -197,9 +197,10 @@ class ChangeTable:
 
     A batch appends only the rows that it adds or replaces, however large the table is. Readers
     take for each key the row with the latest ``version`` (a list of columns), or without one add
-    up the other columns, so the order of the batches doesn't matter. After ``compact_after``
-    batches the table is written anew in one piece, and again whenever it has grown by half. That
-    bounds what a reader has to go through, and all rewriting to a few times the table.
+    up the other columns, so the order of the batches doesn't matter. Every ``compact_after``
+    batches are merged into one piece, as many such pieces into a larger one, and so on. That
+    bounds what a reader has to go through, and a row is rewritten once for each size of piece.
+    A table has one writer at a time, which reads the log of batches once.
     """
 
     def __init__(
@@ -209,39 +210,55 @@ class ChangeTable:
         self.log = CommitLog(spark, root)
         self.schema, self.keys, self.version = schema, keys, version
         self.compact_after = compact_after
+        self._tags: set[str] | None = None
+        self._pieces: list[tuple[str, int]] = []
+        self._next = 0
+
+    def _open(self) -> None:
+        """Read the log, unless this table did so before."""
+        if self._tags is None:
+            self._tags = set()
+            for entry in self.log.entries():
+                self._add(entry["tag"], entry["part"], entry["folder"])
+
+    def _add(self, tag: str, part: str | None, folder: str) -> None:
+        """Count a logged folder in. A merged one, tagged "whole", replaces the last ``part`` pieces, or all."""
+        size = 0
+        if tag == "whole":
+            merged = self._pieces[-int(part) :] if part else self._pieces
+            size = 1 + max(s for _, s in merged)
+            self._pieces = self._pieces[: len(self._pieces) - len(merged)]
+        self._tags.add(tag)
+        self._pieces.append((folder, size))
+        self._next += 1
 
     def _live(self) -> list[str]:
-        """Folders from the last compaction on."""
-        return self._since_whole(self.log.entries())
-
-    @staticmethod
-    def _since_whole(entries: list) -> list[str]:
-        live: list[str] = []
-        for entry in entries:
-            live = [entry["folder"]] if entry["tag"] == "whole" else [*live, entry["folder"]]
-        return live
+        """Folders that hold the table."""
+        self._open()
+        return [folder for folder, _ in self._pieces]
 
     def append(self, changes: DataFrame, tag: str) -> None:
         """Add the rows of batch ``tag``; a batch that was added before is left out."""
-        entries = self.log.entries()
-        if any(e["tag"] == tag for e in entries):
+        self._open()
+        if tag in self._tags:
             return
-        self._write(changes, tag, len(entries))
-        live = len(self._since_whole(entries)) + 1
-        batches = sum(e["tag"] != "whole" for e in entries) + 1
-        if live > self.compact_after and 3 * live > batches:
-            self._write(self.read(), "whole", len(entries) + 1)
+        self._write(changes, tag, None)
+        while (alike := sum(size == self._pieces[-1][1] for _, size in self._pieces)) >= max(2, self.compact_after):
+            self._write(self._resolved(self._live()[-alike:]), "whole", str(alike))
 
-    def _write(self, rows: DataFrame, tag: str, version: int) -> None:
+    def _write(self, rows: DataFrame, tag: str, part: str | None) -> None:
         folder = self.log.folder()
         rows.write.parquet(folder)
-        self.log.record(version, tag, [None], folder)
+        self.log.record(self._next, tag, [part], folder)
+        self._add(tag, part, folder)
 
     def read(self) -> DataFrame:
         live = self._live()
-        if not live:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*live)
+        return self._resolved(live) if live else self.spark.createDataFrame([], self.schema)
+
+    def _resolved(self, folders: list[str]) -> DataFrame:
+        """One row for each key of the given folders."""
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
         rest = [c for c in rows.columns if c not in self.keys]
         if self.version is None:
             return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in rest]).select(*rows.columns)

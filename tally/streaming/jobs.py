@@ -38,6 +38,10 @@ def streaming_word_count(spark: SparkSession, folder: str, out: str | None = Non
     return append_batches(lines, ChangeTable(spark, result, "word string, n bigint", ["word"]), word_count, checkpoint)
 
 
+# Over how many tasks a batch's lines of one hour may be dealt.
+HOUR_SHARES = 16
+
+
 def hourly_word_counts_stream(
     spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = 1
 ) -> DataFrame:
@@ -45,16 +49,20 @@ def hourly_word_counts_stream(
 
     There is no watermark: lines may arrive in any order and years late, and
     each is counted. The windows are kept in a saved table, to which every micro-batch adds
-    its counts, once.
+    its counts, once. A batch may have several counts of an hour's word, which readers add up:
+    its lines are dealt out by hour and line, so that all tasks split lines and a busy hour
+    is not left to one of them.
     """
     result, checkpoint = _folders(spark, "hourly_word_counts", out)
     lines = stream_table(spark, folder, "speech_lines", files_per_batch)
     schema = "window_start timestamp, word string, n bigint"
 
     def counts(batch: DataFrame) -> DataFrame:
-        words = batch.select(F.window("ingested_at", "1 hour").alias("w"), F.explode(tokens(F.col("line"))).alias("word"))
-        hourly = words.select(F.col("w.start").alias("window_start"), "word").groupBy("window_start", "word")
-        return hourly.agg(F.count(F.lit(1)).alias("n"))
+        start, share = F.window("ingested_at", "1 hour")["start"], F.pmod(F.xxhash64("line_id"), F.lit(HOUR_SHARES))
+        dealt = batch.select(start.alias("window_start"), share.alias("share"), "line").repartition("window_start", "share")
+        # Grouped by what the lines are dealt by, the words need not be shuffled again.
+        words = dealt.select("window_start", "share", F.explode(tokens(F.col("line"))).alias("word"))
+        return words.groupBy("window_start", "share", "word").agg(F.count(F.lit(1)).alias("n")).drop("share")
 
     return append_batches(lines, ChangeTable(spark, result, schema, ["window_start", "word"]), counts, checkpoint)
 

@@ -175,3 +175,26 @@ def test_a_batch_appends_only_what_it_brings(spark):
         out = fresh_dir(spark, "appended-out")
         assert job(spark, data, out=out, files_per_batch=1).count() == rows
         assert spark.read.parquet(f"{out}/result/data/*").count() == appended
+
+
+def test_a_stream_reads_its_log_once(spark, monkeypatch):
+    table = ChangeTable(spark, fresh_dir(spark, "log"), "k int, n long", ["k"], compact_after=3)
+    reads, entries = [], table.log.entries
+    monkeypatch.setattr(table.log, "entries", lambda: reads.append(1) or entries())
+    for batch in range(10):
+        table.append(spark.createDataFrame([(batch % 2, 1)], "k int, n long"), f"batch{batch}")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(0, 5), (1, 5)]
+    assert len(reads) == 1
+    # Nine batches are one piece made of three. Who opens the table anew finds the same.
+    again = ChangeTable(spark, table.log.root, "k int, n long", ["k"], compact_after=3)
+    assert len(table._live()) == 2 and again._live() == table._live()
+
+
+def test_lines_of_a_busy_hour_are_dealt_out(spark):
+    # Made-up lines, all of one hour.
+    data, out = fresh_dir(spark, "busy"), fresh_dir(spark, "busy-out")
+    rows = [(i, "doc", i, dt.datetime(2022, 1, 1, 5, i % 60), "a b a") for i in range(200)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{data}/speech_lines.parquet")
+    got = jobs.hourly_word_counts_stream(spark, data, out=out).collect()
+    assert sorted((r["word"], r["n"]) for r in got) == [("a", 400), ("b", 200)]
+    assert spark.read.parquet(f"{out}/result/data/*").count() == 2 * jobs.HOUR_SHARES
