@@ -186,8 +186,8 @@ def readings_stream_day_labels(
 ) -> DataFrame:
     """Every station's days, labelled with their cluster of a saved model as readings stream in.
 
-    A batch labels the latest delivery of each day that it brings or corrects and appends the labels
-    to a saved table, where each day's latest delivery counts. A stopped stream goes on if it gets the same ``out``.
+    A batch labels the deliveries that it brings and appends the labels to a saved table, where
+    each day's latest delivery counts. A stopped stream goes on if it gets the same ``out``.
     """
     from tally.plans.clustering import saved_model
 
@@ -196,8 +196,6 @@ def readings_stream_day_labels(
     rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
     table = ChangeTable(spark, result, LABELS_SCHEMA, ["station", "day"], VERSION)
 
-    def labels(batch: DataFrame) -> DataFrame:
-        latest = rd.latest_version(batch, measure).select("station", "day", "reading_id", "received_at", "cells")
-        return km.assign(rd.to_profiles(latest), model).drop("features")
-
-    return append_batches(rows, table, labels, checkpoint).drop("received_at")
+    picked = rd.keyed(rows.where(rd.field_is(F.col("measure"), measure))).select("station", "day", "reading_id", "received_at", "cells")
+    labels = km.assign(rd.to_profiles(picked), model).drop("features")
+    return append_batches(labels, table, lambda batch: batch, checkpoint).drop("received_at")

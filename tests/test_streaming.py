@@ -198,3 +198,16 @@ def test_lines_of_a_busy_hour_are_dealt_out(spark):
     got = jobs.hourly_word_counts_stream(spark, data, out=out).collect()
     assert sorted((r["word"], r["n"]) for r in got) == [("a", 400), ("b", 200)]
     assert spark.read.parquet(f"{out}/result/data/*").count() == 2 * jobs.HOUR_SHARES
+
+
+def test_day_labels_of_every_delivery_are_appended(spark):
+    # Made-up deliveries: one day, delivered twice in one file, beside another measure.
+    data, out = fresh_dir(spark, "labels"), fresh_dir(spark, "labels-out")
+    model = [("valley-2021", 3, c, [v] * 24) for c, v in enumerate((0, 10))]
+    spark.createDataFrame(model, "run_name string, round int, cluster int, centroid array<long>").write.parquet(f"{data}/centroid_sets.parquet")
+    schema = "reading_id long, day string, station string, measure string, cells array<string>, file_name string, received_at timestamp"
+    rows = [(i, "d", "A", m, [v] * 24, "f", dt.datetime(2022, 1, i)) for i, m, v in ((1, "PM2.5", "1"), (2, " PM2.5", "9"), (3, "NOx", "1"))]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{data}/hourly_readings.parquet")
+    got = jobs.readings_stream_day_labels(spark, data, out=out).collect()
+    assert [(r["reading_id"], r["cluster"], r["distance"]) for r in got] == [(2, 1, 24)]
+    assert spark.read.parquet(f"{out}/result/data/*").count() == 2
