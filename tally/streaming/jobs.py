@@ -144,17 +144,15 @@ def streaming_station_daily_stats(spark: SparkSession, folder: str, out: str | N
     """Per-key statistics of the latest delivery, replaced when a later delivery arrives.
 
     The state is the statistics table itself: each row carries the version (received time,
-    reading id) it was computed from. A batch appends the statistics of what it brings, and
-    each key's latest version counts.
+    reading id) it was computed from. A batch appends the statistics of every delivery that it
+    brings, and each key's latest version counts.
     """
     result, checkpoint = _folders(spark, "streaming_station_daily_stats", out)
     rows = stream_table(spark, folder, "hourly_readings", files_per_batch)
-    cols = [*rd.KEY, "hours", "total", "mean", "maximum", *VERSION]
-
-    def stats(batch: DataFrame) -> DataFrame:
-        return rd.daily_stats(rd.latest_version(batch.select(*LATEST_COLUMNS)), keep=tuple(VERSION)).select(*cols)
-
-    found = append_batches(rows, ChangeTable(spark, result, STATS_SCHEMA, list(rd.KEY), VERSION), stats, checkpoint)
+    # A file is read by one task; its rows are dealt out, so that all tasks search the cells.
+    dealt = rows.select(*LATEST_COLUMNS).repartition("reading_id")
+    stats = rd.daily_stats(rd.keyed(dealt), keep=tuple(VERSION))
+    found = append_batches(stats, ChangeTable(spark, result, STATS_SCHEMA, list(rd.KEY), VERSION), lambda batch: batch, checkpoint)
     return found.drop(*VERSION)
 
 

@@ -211,3 +211,14 @@ def test_day_labels_of_every_delivery_are_appended(spark):
     got = jobs.readings_stream_day_labels(spark, data, out=out).collect()
     assert [(r["reading_id"], r["cluster"], r["distance"]) for r in got] == [(2, 1, 24)]
     assert spark.read.parquet(f"{out}/result/data/*").count() == 2
+
+
+def test_every_delivery_is_appended_and_the_latest_counts(spark):
+    # Made-up deliveries: one day, delivered three times in one file.
+    data, out = fresh_dir(spark, "redelivered"), fresh_dir(spark, "redelivered-out")
+    schema = "reading_id long, day string, station string, measure string, cells array<string>, file_name string, received_at timestamp"
+    rows = [(i, "2022/01/01", "A ", "PM2.5", [str(i), "x", None], "f", dt.datetime(2022, 1, 5 - i % 2)) for i in range(3)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{data}/hourly_readings.parquet")
+    got = jobs.streaming_station_daily_stats(spark, data, out=out).collect()
+    assert [tuple(r) for r in got] == [("2022/01/01", "A", "PM2.5", 1, 2, 2, 2)]
+    assert spark.read.parquet(f"{out}/result/data/*").count() == 3
