@@ -27,6 +27,16 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, TABLE)
 
 
+def _transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines, those of a transcript together, in pieces of 1,000 line numbers.
+
+    A task then counts the words of a few transcripts instead of a large file's, which takes less
+    memory and leaves fewer counts to be brought together. A long transcript goes to several tasks.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _lines(spark, folder).repartition(parts, "doc_name", F.floor(F.col("line_no") / 1000))
+
+
 WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM ({TOKENS_SQL}) GROUP BY word"
 
 
@@ -104,7 +114,7 @@ GROUP BY doc_name, word
 
 def word_count_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Token occurrences per transcript."""
-    return text.word_count_by(_lines(spark, folder), "doc_name")
+    return text.word_count_by(_transcripts(spark, folder), "doc_name")
 
 
 DOCUMENT_TOKEN_TOTALS_SQL = """
@@ -225,7 +235,7 @@ def word_count_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
     The key is (transcript, day, token); partial counts before the shuffle
     keep the hot transcript from loading one reducer.
     """
-    lines = _lines(spark, folder)
+    lines = _transcripts(spark, folder)
     toks = lines.select(
         "doc_name",
         F.date_format(F.to_utc_timestamp("ingested_at", spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd").alias("day"),
@@ -250,6 +260,6 @@ FROM r QUALIFY rank <= 10
 
 def transcript_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` words of each transcript that are frequent in it and rare in the others."""
-    counts = materialize(text.word_count_by(_lines(spark, folder), "doc_name"), fresh_dir(spark, "transcript_words"))
+    counts = materialize(text.word_count_by(_transcripts(spark, folder), "doc_name"), fresh_dir(spark, "transcript_words"))
     best = text.keywords(counts, "doc_name", k)
     return best.select("doc_name", "rank", "word", "n", F.col("groups").alias("transcripts"), "weight")

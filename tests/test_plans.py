@@ -8,11 +8,13 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tally.operators import clustering as km
 from tally.operators import readings as rd
 from tally.operators import text
 from tally.operators import integers as ints
+from tally.plans import speech
 from tally.sources.storage import fresh_dir
 from tally.sources.tables import load
 from tally.sources.text import write_key_values
@@ -110,3 +112,16 @@ def test_positions_and_text_come_from_one_sort(spark, sf001):
     files = sorted(f for f in os.listdir(f"{out}/text") if f.startswith("part-"))
     lines = "".join(open(f"{out}/text/{f}", encoding="utf-8", newline="").read() for f in files).split("\n")[:-1]
     assert lines == [f"{r.n}\t{r.word}" for r in sorted(ranked.collect())]
+
+
+def test_a_transcripts_lines_are_counted_together(spark):
+    # Made-up lines: two short transcripts in turn, and a long one.
+    data = fresh_dir(spark, "transcripts")
+    rows = [(i, f"short{i % 2}", i, "a b") for i in range(100)] + [(i, "long", i, "a b") for i in range(20_000)]
+    frame = spark.createDataFrame(rows, "line_id long, doc_name string, line_no long, line string")
+    frame.repartition(5).write.parquet(f"{data}/speech_lines.parquet")
+    tasks = speech._transcripts(spark, data).select("doc_name", F.spark_partition_id().alias("task")).distinct()
+    found = {r["doc_name"]: r["count"] for r in tasks.groupBy("doc_name").count().collect()}
+    assert found["short0"] == found["short1"] == 1 and found["long"] > 1
+    counts = {tuple(r) for r in speech.word_count_per_document(spark, data).collect()}
+    assert counts == {(d, w, n) for d, n in (("short0", 50), ("short1", 50), ("long", 20_000)) for w in "ab"}
