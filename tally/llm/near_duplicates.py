@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tally.llm import words as W
 from tally.llm.components import merged
-from tally.llm.frames import checkpointed, unused, without
+from tally.llm.frames import CHUNK_BYTES, checkpointed, text_bytes, unused, without
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -253,8 +253,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
     named = docs.select(F.col(ids).cast("long").alias("id"), F.xxhash64(text).alias("node"), F.col(text).alias("text")).filter("text is not null")
     frequencies = inverse_frequencies(docs, text)
     signed = signatures(named, frequencies)
+    # A saved table has a file for each part, empty or not, so parts follow the size of the texts.
+    pieces = max(1, ceil(text_bytes(docs, text) / CHUNK_BYTES))
     nodes = checkpointed(
-        signed.groupBy("node").agg(F.min("id").alias("id"), F.any_value("weight").alias("weight"), F.any_value("bands").alias("bands"))
+        signed.groupBy("node").agg(F.min("id").alias("id"), F.any_value("weight").alias("weight"), F.any_value("bands").alias("bands")), pieces
     )
     parts = max(1, ceil(nodes.count() / PART_ROWS))
     labels = nodes.select("node", F.col("node").alias("label"))
@@ -267,7 +269,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
     central = crowded.groupBy("node").agg(F.sum("n").alias("central"))
     left = checkpointed(crowded.join(central, "node").withColumn("label", F.col("node")), parts)
     wanted = left.select("node").distinct()
-    texts = checkpointed(named.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
+    texts = checkpointed(named.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), pieces)
 
     for number, pivots in enumerate(PIVOTS):
         trying = left.filter(F.col("n") > BLOCK) if number else left
@@ -283,7 +285,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", ids: str = "doc_id", si
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
             .distinct()
         )
-        links = checkpointed(_verified(pairs, texts, frequencies, similarity).filter("similar").select("a", "b"))
+        similar = _verified(pairs, texts, frequencies, similarity).filter("similar").select("a", "b")
+        # All tasks compare; only the links that they find are brought into few parts.
+        links = checkpointed(similar.repartition(parts))
         labels = merged(labels, links, parts)
         now = left.drop("label", "n").join(labels, "node")
         apart = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))

@@ -68,6 +68,28 @@ def test_near_duplicates(docs):
     assert ids == Counter([i for i in classes if i not in (6, 7, 9, 10, 11, 12)] + [None])
 
 
+def test_near_duplicates_save_few_files(spark, docs, monkeypatch):
+    """Small tables are saved in few parts, however many partitions a shuffle has."""
+    parts = []
+
+    def saved(*args):
+        found = frames.checkpointed(*args)
+        parts.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "checkpointed", saved)
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        near_duplicates.near_duplicates(docs)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(parts) > 3 and max(parts) == 1
+
+
 @pytest.mark.parametrize("block", [1024, 6])
 def test_loose_groups_lose_no_link(spark, monkeypatch, block):
     """Copies with 0 to 15 changed words each: some are alike, many are not, and no text stands for all."""
