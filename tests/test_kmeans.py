@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.vectors import squared_distance
 from tally.operators import clustering as km
+from tally.operators.rounds import BLOCK_SCHEMA, Models, packing, summing
 from tally.sources.storage import fresh_dir
 from tests import kmeans_brute_force as ref
 
@@ -182,3 +183,25 @@ def test_a_sweep_equals_separate_runs(spark):
         alone = km.kmeans(df, fresh_dir(spark, "alone"), k=k, **options)
         assert {r["id"]: r["cluster"] for r in alone.labelled.collect()} == {i: c for (n, i), c in labels.items() if n == k}
         assert sorted((r["cluster"], r["centroid"]) for r in sweep.model.where(F.col("k") == k).collect()) == alone.final
+
+
+def test_rounds_read_blocks_of_rows(spark):
+    """Rounds go through whole arrays: 3,000 made-up rows are a few blocks, and their sums are exact."""
+    rows = [(i % 2, [i % 50, None if i % 7 == 0 else i % 11], None) for i in range(3000)]
+    data = spark.createDataFrame(rows, "_group int, _values array<bigint>, _seed int").coalesce(1).sortWithinPartitions("_group")
+    blocks = data.mapInArrow(packing(2), BLOCK_SCHEMA)
+    assert blocks.count() == 1
+    centroids = [(0, 0, [5, 5]), (0, 1, [40, 2]), (1, 0, [9, None]), (1, 1, [30, 8])]
+    schema = "_group int, cluster int, members long, hit boolean, moved long, s0 long, s1 long"
+    found = blocks.mapInArrow(summing(Models(centroids, 2, 2), None, 3, 2, None), schema).collect()
+    expected: dict = {}
+    for group, values, _ in rows:
+        apart = []
+        for g, cluster, c in centroids:
+            d = sum((x - y) ** 2 for x, y in zip(values, c) if x is not None and y is not None)
+            if g == group and d:
+                apart.append((d, cluster))
+        cluster = min(apart)[1] if apart else 0
+        old = expected.get((group, cluster), (0, 0, 0))
+        expected[group, cluster] = tuple(a + (b or 0) for a, b in zip(old, (1, *values)))
+    assert {(f._group, f.cluster): (f.members, f.s0, f.s1) for f in found} == expected
