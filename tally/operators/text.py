@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import tokens
 from tally.operators.ordering import with_position
+from tally.sources.storage import fresh_dir, materialize
+
+# A vocabulary of up to this many words (some 50 MB) is sent to every task.
+BROADCAST_WORDS = 500_000
 
 
 def tokenize(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -112,6 +116,10 @@ def keywords(counts: DataFrame, by: str, k: int) -> DataFrame:
     """
     groups = counts.select(by).distinct().agg(F.count(F.lit(1))).scalar()
     having = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
+    # Saved first, so that its size is known: with a vocabulary that fits into a task, the counts stay where they are.
+    having = materialize(having, fresh_dir(counts.sparkSession, "groups_with_word"))
+    if having.count() <= BROADCAST_WORDS:
+        having = F.broadcast(having)
     weight = F.round(F.col("n") * F.log(groups / F.col("groups")), 9)
     weighed = counts.join(having, "word").select(by, "word", "n", "groups", weight.alias("weight"))
     best = Window.partitionBy(by).orderBy(F.desc("weight"), "word")
