@@ -49,7 +49,10 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The rank file is taken from the folder in ``TOKENIZER_DIR``.
     """
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = tokens.decode(tokens.encode(docs.select("doc_id", "text"), ranks, keep_text=False), ranks)
+    found = tokens.encode(docs.select("doc_id", "text"), ranks, keep_text=False)
+    # Dealt out in between, a task either encodes or decodes. One that does both holds two Python processes,
+    # which Spark keeps for later work and whose memory adds up.
+    encoded = tokens.decode(found.repartition("doc_id"), ranks)
     return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

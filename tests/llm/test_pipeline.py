@@ -38,6 +38,13 @@ def test_stages_keep_clean_documents(spark, tmp_path):
         assert r.decoded_sha256 == hashlib.sha256((cut[r.doc_id] or "").encode()).hexdigest()
 
 
+def test_a_task_encodes_or_decodes(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    plan = corpus_pipeline.encoded_documents(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    decoding, between = plan.split("MapInArrow")[:2]
+    assert "Exchange" not in decoding and "Exchange" in between
+
+
 def test_small_batches_put_the_setting_back(spark):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name)
